@@ -22,22 +22,24 @@ def _fields_of(feed: str) -> str:
 
 DELIVERED_RATINGS = f"""
 SELECT line_id,
-       coalesce(len(f) = 4 AND f[1] ~ '{_INTEGER}' AND f[2] ~ '{_INTEGER}'
-                AND f[3] ~ '({_DECIMAL})?' AND f[4] ~ '({_INTEGER})?', false) AS ok,
+       coalesce(len(f) = 4
+                AND regexp_full_match(f[1], '{_INTEGER}') AND regexp_full_match(f[2], '{_INTEGER}')
+                AND regexp_full_match(f[3], '({_DECIMAL})?') AND regexp_full_match(f[4], '({_INTEGER})?'),
+                false) AS ok,
        if(ok, try_cast(f[1] AS BIGINT), NULL) AS user_id, if(ok, try_cast(f[2] AS BIGINT), NULL) AS movie_id,
        if(ok, try_cast(f[3] AS DOUBLE), NULL) AS rating, if(ok, try_cast(f[4] AS BIGINT), NULL) AS ts
 FROM {_fields_of("ratings")}
 """
 
 DELIVERED_MOVIES = f"""
-SELECT line_id, coalesce(len(f) = 3 AND f[1] ~ '{_INTEGER}', false) AS ok,
+SELECT line_id, coalesce(len(f) = 3 AND regexp_full_match(f[1], '{_INTEGER}'), false) AS ok,
        if(ok, try_cast(f[1] AS BIGINT), NULL) AS movie_id,
        if(ok, nullif(f[2], ''), NULL) AS title, if(ok, nullif(f[3], ''), NULL) AS genres
 FROM {_fields_of("movies")}
 """
 
 DELIVERED_LINKS = f"""
-SELECT line_id, coalesce(len(f) = 3 AND f[1] ~ '{_INTEGER}', false) AS ok,
+SELECT line_id, coalesce(len(f) = 3 AND regexp_full_match(f[1], '{_INTEGER}'), false) AS ok,
        if(ok, try_cast(f[1] AS BIGINT), NULL) AS movie_id,
        if(ok, nullif(f[2], ''), NULL) AS imdb_id, if(ok, nullif(f[3], ''), NULL) AS tmdb_id
 FROM {_fields_of("links")}
@@ -46,10 +48,10 @@ FROM {_fields_of("links")}
 # By a column's type: the condition on its field, and its value.
 _SAMPLE_RULES = {
     "string": ("true", "{}"),
-    "double": ("{0} ~ '({decimal})?'", "coalesce(try_cast({} AS DOUBLE), 0)"),
-    "bigint": ("{0} ~ '({integer})?'", "coalesce(try_cast({} AS BIGINT), 0)"),
+    "double": ("regexp_full_match({0}, '({decimal})?')", "coalesce(try_cast({} AS DOUBLE), 0)"),
+    "bigint": ("regexp_full_match({0}, '({integer})?')", "coalesce(try_cast({} AS BIGINT), 0)"),
     "int": (
-        "({0} = '' OR {0} ~ '{integer}' AND try_cast({0} AS INTEGER) IS NOT NULL)",
+        "({0} = '' OR regexp_full_match({0}, '{integer}') AND try_cast({0} AS INTEGER) IS NOT NULL)",
         "coalesce(try_cast({} AS INTEGER), 0)",
     ),
 }
@@ -76,7 +78,8 @@ UNION ALL SELECT 'test', * REPLACE ({_EMPTY_AS_NULL}) FROM test_samples
 
 DELIVERED_VECTORS = f"""
 SELECT line_id,
-       line ~ '{_INTEGER}:{_NUMBER}( {_NUMBER}){{9}}' AND len([v FOR v IN numbers IF isfinite(v)]) = 10 AS ok,
+       regexp_full_match(line, '{_INTEGER}:{_NUMBER}( {_NUMBER}){{9}}')
+           AND len([v FOR v IN numbers IF isfinite(v)]) = 10 AS ok,
        if(ok, try_cast(split_part(line, ':', 1) AS BIGINT), NULL) AS movie_id, if(ok, numbers, NULL) AS emb
 FROM (
     SELECT *, [try_cast(v AS FLOAT) FOR v IN string_split(split_part(line, ':', 2), ' ')] AS numbers

@@ -81,6 +81,18 @@ def chance_of_higher(scores, others):
     return (others.searchsorted(scores, "left") + others.searchsorted(scores, "right")).mean() / 2 / len(others)
 
 
+def numeric_gradient(function, values, step=1e-6):
+    """The gradient of ``function()`` with respect to the array ``values``, by central differences."""
+    gradient = np.zeros_like(values)
+    for index in np.ndindex(values.shape):
+        original = values[index]
+        for sign in (1, -1):
+            values[index] = original + sign * step
+            gradient[index] += sign * function() / (2 * step)
+        values[index] = original
+    return gradient
+
+
 def text_lines(folder):
     """The lines of all data files that Spark wrote to a folder."""
     return [line for path in sorted(Path(folder).glob("part-*")) for line in path.read_text().splitlines()]
