@@ -2,65 +2,74 @@
 
 from __future__ import annotations
 
+import dataclasses
+import functools
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee import filesystem
-from matinee.functions.vectors import components, constant, dot
+from matinee.functions.vectors import components, constant, dot, total
 from matinee.neighbours.exact import NEAREST_MOVIES, nearest
 from matinee.schemas import VECTOR_SIZE
+from matinee.sources.settings import read_settings, write_settings
 from matinee.sources.tables import write_table
 
 BUCKET_WIDTH = 0.1
 HASH_TABLES = 3
 
-_LOWEST_BUCKET, _HIGHEST_BUCKET = -(2**63), 2**63 - 1
+_SIGN_BITS = 7
+# Buckets are 64-bit numbers, so the farthest ones also hold everything beyond them.
+_FARTHEST_BUCKET = 2**62
+# Allowance for floating-point error, relative to the lengths involved.
+_SLACK = 1e-6
 
 
 @dataclass(frozen=True)
 class Projections:
-    """One direction of length 1 per hash table, each cut into buckets of equal ``width``."""
+    """One random direction per hash table, each cut into buckets of equal ``width``."""
 
-    directions: list[list[float]]
-    width: float
+    size: int = VECTOR_SIZE
+    tables: int = HASH_TABLES
+    width: float = BUCKET_WIDTH
+    seed: int = 0
 
-    @classmethod
-    def draw(
-        cls, size: int = VECTOR_SIZE, tables: int = HASH_TABLES, width: float = BUCKET_WIDTH, seed: int = 0
-    ) -> Projections:
-        """Random directions in ``size`` dimensions, the same for the same seed."""
-        if tables < 1 or width <= 0:
+    def __post_init__(self) -> None:
+        if self.tables < 1 or self.width <= 0:
             raise ValueError("there must be at least one table, and buckets must have a positive width")
-        directions = np.random.default_rng(seed).normal(size=(tables, size))
-        return cls((directions / np.linalg.norm(directions, axis=1, keepdims=True)).tolist(), float(width))
-
-    def hashes(self) -> list[Column]:
-        """For each table, a struct ``(table_no, projection, bucket)`` of the column ``emb``."""
-        vector = components("emb", len(self.directions[0]))
-        projections = [dot(vector, constant(direction)) for direction in self.directions]
-        return [
-            F.struct(
-                F.lit(table).alias("table_no"),
-                projection.alias("projection"),
-                F.floor(projection / self.width).alias("bucket"),
-            )
-            for table, projection in enumerate(projections)
-        ]
+
+    @functools.cached_property
+    def axes(self) -> np.ndarray:
+        """Unit vectors, the first of them the tables' directions. Each run of ``size`` is at right angles."""
+        draws = np.random.RandomState(self.seed).normal(size=(math.ceil(self.tables / self.size), self.size, self.size))
+        return np.linalg.qr(draws).Q.reshape(-1, self.size)
+
+    def along(self, axis: int) -> Column:
+        """The projection of the column ``emb`` on an axis."""
+        return dot(components("emb", self.size), constant(self.axes[axis]))
+
+    def bucket(self, projection: Column) -> Column:
+        """The bucket that holds a projection."""
+        return F.least(F.greatest(F.floor(projection / self.width), F.lit(-_FARTHEST_BUCKET)), F.lit(_FARTHEST_BUCKET))
 
     def bucket_rows(self, vectors: DataFrame) -> DataFrame:
         """``(movie_id, table_no, projection, bucket)`` for every vector and table."""
-        return vectors.select("movie_id", F.inline(F.array(*self.hashes())))
+        projections = F.posexplode(F.array(*map(self.along, range(self.tables)))).alias("table_no", "projection")
+        return vectors.select("movie_id", projections).withColumn("bucket", self.bucket(F.col("projection")))
 
 
 @dataclass(frozen=True)
 class ProjectionIndex:
-    """Vectors stored in the order of their buckets, so that a query skips most files and row groups."""
+    """Vectors stored in the order of their buckets, so that a query skips the files of distant buckets.
+
+    The rest of a vector, which the tables' directions miss, is summed up by three numbers: its ``signs`` on a
+    few further axes, its extent along the ``diagonal`` with those signs, and the length that is ``left_over``.
+    Together with the buckets these bound its distance to any query from below.
+    """
 
     projections: Projections
     table: DataFrame
@@ -69,44 +78,72 @@ class ProjectionIndex:
     @classmethod
     def build(cls, vectors: DataFrame, path: str, projections: Projections) -> ProjectionIndex:
         """Write the index of ``(movie_id, emb)`` below ``path``, replacing an earlier one."""
-        buckets = {f"bucket{table}": entry["bucket"] for table, entry in enumerate(projections.hashes())}
-        hashed = vectors.select("movie_id", "emb").withColumns(buckets)
+        along = [projections.along(table) for table in range(projections.tables)]
+        buckets = {f"bucket{table}": projections.bucket(projection) for table, projection in enumerate(along)}
+        rest = [projections.along(axis) for axis in _sign_axes(projections)]
+        signs = total([F.lit(0), *[(value < 0).cast("int") * 2**bit for bit, value in enumerate(rest)]])
+        vector, covered = components("emb", projections.size), [*along[: projections.size], F.col("diagonal")]
+        hashed = (
+            vectors.select("movie_id", "emb")
+            .withColumns({**buckets, "signs": signs, "diagonal": _along_diagonal([F.abs(value) for value in rest])})
+            .withColumn("left_over", F.sqrt(F.abs(dot(vector, vector) - dot(covered, covered))))
+        )
         ordered = hashed.repartitionByRange(*buckets).sortWithinPartitions(*buckets)
         table = write_table(ordered, filesystem.child(path, "vectors"))
-        settings = {"directions": projections.directions, "width": projections.width, "size": table.count()}
-        writer = vectors.sparkSession.createDataFrame(pa.Table.from_pylist([settings])).write
-        writer.mode("overwrite").json(filesystem.child(path, "settings"))
-        return cls(projections, table, settings["size"])
+        write_settings(vectors.sparkSession, path, dataclasses.asdict(projections))
+        return cls(projections, table, table.count())
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ProjectionIndex:
         """Open an index that ``build`` wrote."""
-        settings = spark.read.json(filesystem.child(path, "settings")).first()
         table = spark.read.parquet(filesystem.child(path, "vectors"))
-        return cls(Projections(settings["directions"], settings["width"]), table, settings["size"])
+        return cls(Projections(**read_settings(spark, path)), table, table.count())
 
     def nearest(self, query: Sequence[float], count: int = NEAREST_MOVIES) -> DataFrame:
-        """``(place, movie_id, distance)`` of the nearest movies, measuring only those in nearby buckets.
+        """``(place, movie_id, distance)`` of the nearest movies, measuring only those that might be.
 
-        The search widens until it holds ``count`` movies. A projection never lengthens a distance, so
-        widening once more, to the farthest of them, is sure to take in any that are nearer.
+        The search widens until it holds ``count`` movies, and then once more to the farthest of them, which
+        is sure to take in any that are nearer. So the answer is exact, and only the work depends on luck.
         """
-        radius = 4 * self.projections.width
+        if len(query) != self.projections.size:
+            raise ValueError(f"the query has {len(query)} values, but the vectors have {self.projections.size}")
+        radius = max(2 * self.projections.width, math.hypot(*query) / 4)
         while True:
-            found = nearest(self.candidates(query, radius), query, count)
-            size, farthest = found.agg(F.count("*"), F.max("distance")).first()
-            if size >= min(count, self.size):
-                return nearest(self.candidates(query, farthest or 0.0), query, count)
-            radius *= 4
+            distances = nearest(self.candidates(query, radius), query, count).toArrow()["distance"].to_pylist()
+            if len(distances) >= min(count, self.size):
+                return nearest(self.candidates(query, max(distances, default=0.0)), query, count)
+            radius *= 3
 
     def candidates(self, query: Sequence[float], radius: float) -> DataFrame:
-        """The movies whose buckets lie within ``radius`` of the query's projection in every table."""
-        rows = self.table
-        for table, centre in enumerate(np.asarray(self.projections.directions) @ np.asarray(query, float)):
-            reach = radius + 1e-9 * (1 + radius + abs(centre))
-            low, high = self._bucket(centre - reach), self._bucket(centre + reach)
-            rows = rows.where(F.col(f"bucket{table}").between(low, high))
-        return rows
-
-    def _bucket(self, projection: float) -> int:
-        return min(max(math.floor(projection / self.projections.width), _LOWEST_BUCKET), _HIGHEST_BUCKET)
+        """The movies that the index cannot prove to be farther than ``radius`` from the query."""
+        projections, length = self.projections, math.hypot(*query)
+        coordinates = projections.axes @ np.asarray(query, float)
+        limit = radius**2 + _SLACK * (radius + length) ** 2
+        reach = math.sqrt(limit) * np.array([-1, 0, 1])
+
+        rows, gaps = self.table, []
+        for table, coordinate in enumerate(coordinates[: projections.tables]):
+            low, centre, high = ((coordinate + reach) / projections.width).clip(-_FARTHEST_BUCKET, _FARTHEST_BUCKET)
+            bucket = F.col(f"bucket{table}")
+            rows = rows.where(bucket.between(math.floor(low), math.floor(high)))
+            gaps.append(F.greatest(F.abs(bucket + 0.5 - float(centre)) - 0.5, F.lit(0.0)) * projections.width)
+        gaps = [*gaps[: projections.size], *self._rest_gaps(coordinates)]
+        return rows.where(dot(gaps, gaps) <= limit)
+
+    def _rest_gaps(self, coordinates: np.ndarray) -> list[Column]:
+        """How far the query is from each row along that row's diagonal, and at least how far across it."""
+        signed = [
+            (1 - 2 * F.bit_get("signs", F.lit(bit))) * float(value)
+            for bit, value in enumerate(coordinates[_sign_axes(self.projections)])
+        ]
+        diagonal = _along_diagonal(signed)
+        rest = float(np.square(coordinates[self.projections.tables : self.projections.size]).sum())
+        return [F.col("diagonal") - diagonal, F.col("left_over") - F.sqrt(F.abs(rest - diagonal * diagonal))]
+
+
+def _along_diagonal(signed_coordinates: list[Column]) -> Column:
+    return total([F.lit(0.0), *signed_coordinates]) / math.sqrt(len(signed_coordinates) or 1)
+
+
+def _sign_axes(projections: Projections) -> list[int]:
+    return list(range(projections.tables, projections.size))[:_SIGN_BITS]
