@@ -1,17 +1,18 @@
 """Arithmetic on vectors held as arrays, in double precision.
 
-The expressions are spelled out per dimension. Unlike ``zip_with`` and ``aggregate``, that form is compiled
-by whole-stage code generation, and its aggregates are combined before the shuffle.
+Products and aggregates are spelled out per dimension. Unlike ``zip_with`` and ``aggregate``, that form is
+compiled by whole-stage code generation, and its sums are combined before the shuffle. Pooling many vectors
+loops instead, because spelled out it is too long for the JVM to compile.
 """
 
 from __future__ import annotations
 
 import functools
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -20,6 +21,12 @@ from matinee.schemas import VECTOR_SIZE
 Components = Sequence[Column]
 
 
+def vector_size(vectors: DataFrame) -> int:
+    """The length that all vectors ``emb`` of a table share, taken from one row."""
+    first = vectors.select(F.array_size("emb")).first()
+    return first[0] if first else VECTOR_SIZE
+
+
 def components(name: str, size: int = VECTOR_SIZE) -> Components:
     """One expression per dimension of the array column ``name``. A null vector counts as all zeros."""
     return [F.expr(f"coalesce(double(`{name}`[{index}]), 0D)") for index in range(size)]
@@ -60,14 +67,14 @@ def is_nonzero(vector: Column | str) -> Column:
     return (F.array_max(vector) != 0) | (F.array_min(vector) != 0)
 
 
-def mean_pool(vectors: Sequence[Components]) -> Components:
-    """The element-wise mean of several vectors of one row."""
-    return [total(values) / len(vectors) for values in zip(*vectors, strict=True)]
+def mean_pool(names: Sequence[str], size: int = VECTOR_SIZE) -> Column:
+    """The element-wise mean of several array columns. A null vector counts as all zeros."""
+    return _per_dimension(names, size, lambda values: total(values) / len(names))
 
 
-def bi_interaction(vectors: Sequence[Components]) -> Components:
-    """In each dimension, the sum of the products of all pairs of the vectors."""
-    return [(F.pow(total(values), 2) - dot(values, values)) / 2 for values in zip(*vectors, strict=True)]
+def bi_interaction(names: Sequence[str], size: int = VECTOR_SIZE) -> Column:
+    """In each dimension, the sum of the products of all pairs of several array columns."""
+    return _per_dimension(names, size, lambda values: (F.pow(total(values), 2) - dot(values, values)) / 2)
 
 
 def vector_sum(vector: Components) -> Column:
@@ -92,3 +99,10 @@ def indicator_vector(size: Column | int, positions: Column) -> Column:
     holder = StructType([StructField("vector", VectorUDT())])
     vector = F.from_json(F.to_json(F.struct(fields.alias("vector"))), holder).getField("vector")
     return F.when(positions.isNotNull(), vector)
+
+
+def _per_dimension(names: Sequence[str], size: int, combine: Callable[[Components], Column]) -> Column:
+    def in_dimension(index: Column) -> Column:
+        return combine([F.coalesce(F.get(name, index).cast("double"), F.lit(0.0)) for name in names])
+
+    return F.transform(F.sequence(F.lit(0), F.lit(size - 1)), in_dimension)

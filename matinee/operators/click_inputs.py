@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.catalog import STANDARD_GENRES, standard_genre_index
-from matinee.functions.vectors import components, mean_pool
+from matinee.functions.vectors import mean_pool
 from matinee.operators.skew import lookup
 from matinee.schemas import MOVIE_GENRE_SLOTS, RATED_MOVIE_SLOTS, USER_GENRE_SLOTS
 
@@ -126,9 +126,4 @@ def with_vectors(samples: DataFrame, weights: Mapping[str, DataFrame]) -> DataFr
 
 def with_pooled_vectors(samples: DataFrame) -> DataFrame:
     """Add the mean vector of each group in ``POOLED_SLOTS``. An empty slot counts as a zero vector."""
-    return samples.withColumns(
-        {
-            name: F.array(*mean_pool([components(vector_name(slot)) for slot in slots]))
-            for name, slots in POOLED_SLOTS.items()
-        }
-    )
+    return samples.withColumns({name: mean_pool(list(map(vector_name, slots))) for name, slots in POOLED_SLOTS.items()})

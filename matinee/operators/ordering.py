@@ -50,23 +50,19 @@ def running_totals(
     group = list(keys) or ["_all"]
     ranged = rows.repartitionByRange(*keys, *order)
     sliced = materialize(ranged.withColumns({"_all": F.lit(0), "_slice": F.spark_partition_id()}))
+    within = Window.partitionBy(*group, "_slice")
+    if len(sliced.inputFiles()) <= 1:
+        # Spark found the rows few enough for a single slice, so there is nothing to shift.
+        return sliced.withColumns(_totals(amounts, within, order)).drop("_all", "_slice")
 
-    slice_sums = sliced.groupBy(*group, "_slice").agg(
-        *[F.sum(amount).alias(name) for name, amount in amounts.items()]
-    )
-    across = Window.partitionBy(*group)
-    offsets = slice_sums.select(
-        *group,
-        "_slice",
-        *[_sum_before(F.col(name), across.orderBy("_slice")).alias(f"{name}_before") for name in amounts],
-        *[F.sum(name).over(across).alias(f"{name}_total") for name in amounts],
-    )
-    within = Window.partitionBy(*group, "_slice").orderBy(*order)
+    slice_sums = sliced.groupBy(*group, "_slice").agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
+    across = _totals({name: F.col(name) for name in amounts}, Window.partitionBy(*group), ["_slice"])
     shifted = {
-        f"{name}_before": F.col(f"{name}_before") + _sum_before(amount, within)
+        f"{name}_before": F.col(f"{name}_before") + _sum_before(amount, within.orderBy(*order))
         for name, amount in amounts.items()
     }
-    return sliced.join(offsets, [*group, "_slice"]).withColumns(shifted).drop("_all", "_slice")
+    joined = sliced.join(slice_sums.withColumns(across).drop(*amounts), [*group, "_slice"])
+    return joined.withColumns(shifted).select(*rows.columns, *across)
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
@@ -125,5 +121,12 @@ def overlapping_chunks(position: Column, size: int, overlap: int) -> Column:
     return F.explode(F.sequence(quotient(position, size), quotient(position + overlap, size)))
 
 
+def _totals(amounts: Mapping[str, Column], group: WindowSpec, order: Order) -> dict[str, Column]:
+    ordered = group.orderBy(*order)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = {f"{name}_before": _sum_before(amount, ordered) for name, amount in amounts.items()}
+    return before | {f"{name}_total": F.sum(amount).over(whole) for name, amount in amounts.items()}
+
+
 def _sum_before(amount: Column, window: WindowSpec) -> Column:
     return F.coalesce(F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))

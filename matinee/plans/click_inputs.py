@@ -92,10 +92,10 @@ def ctr_mean_pooling(spark: SparkSession, input_dir: str) -> DataFrame:
 def ctr_bi_interaction(spark: SparkSession, input_dir: str) -> DataFrame:
     """Sum the pairwise products of each training sample's id vectors and pooled vectors, per dimension."""
     samples = _samples_with_vectors(spark, input_dir, itertools.chain(_IDS, *POOLED_SLOTS.values()))
-    fields = [components(name) for name in (*map(vector_name, _IDS), *POOLED_SLOTS)]
+    fields = [*map(vector_name, _IDS), *POOLED_SLOTS]
     return (
         click_inputs.with_pooled_vectors(samples)
-        .select("sample_id", F.array(*bi_interaction(fields)).alias("interaction"))
+        .select("sample_id", bi_interaction(fields).alias("interaction"))
         .withColumn("interaction_sum", total(components("interaction")))
     )
 

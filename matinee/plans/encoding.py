@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee import reporting
 from matinee.filesystem import child
+from matinee.functions.catalog import STANDARD_GENRES
+from matinee.functions.vectors import indicator_vector
 from matinee.operators import encoders
 from matinee.operators.genres import BY_FREQUENCY, BY_NAME, MOST_INLINE_GENRES, GenreIndex
 from matinee.operators.movies import pivot_genres
@@ -15,10 +20,13 @@ from matinee.sources.tables import read_table
 from matinee.workspace import materialize, output_folder
 
 
-def encode_job(spark: SparkSession, input_dir: str, *, buckets: int = encoders.BUCKETS) -> DataFrame:
+def encode_job(
+    spark: SparkSession, input_dir: str, *, buckets: int = encoders.BUCKETS, ml_vectors: bool = False
+) -> DataFrame:
     """Encode every movie by its id, its genres, a bucket of its popularity and its scaled mean rating.
 
-    A movie that only the catalogue or only the log knows has nulls in the other's columns.
+    A movie that only the catalogue or only the log knows has nulls in the other's columns. ``ml_vectors`` adds
+    the encodings as ``pyspark.ml`` vectors, which limit ids to 32 bits.
     """
     movies = read_table(spark, input_dir, "movies")
     index = GenreIndex.fit(movies, BY_FREQUENCY)
@@ -30,12 +38,13 @@ def encode_job(spark: SparkSession, input_dir: str, *, buckets: int = encoders.B
     rated = materialize(read_table(spark, input_dir, "ratings").groupBy("movie_id").agg(*rating_moments()))
     scaled = encoders.with_min_max_scale(rated, "avg_rating", "scaled_avg_rating")
     bucketed = encoders.with_buckets(scaled, "rating_count", encoders.quantile_cuts(rated, "rating_count", buckets))
-    return listed.join(bucketed.select(*scaled.columns, F.col("bucket").alias("count_bucket")), "movie_id", "full")
+    encoded = listed.join(bucketed.select(*scaled.columns, F.col("bucket").alias("count_bucket")), "movie_id", "full")
+    return _with_ml_vectors(encoded) if ml_vectors else encoded
 
 
-def genre_pivot(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Pivot the catalogue into a column of counts for each standard genre, and one for all others."""
-    return pivot_genres(read_table(spark, input_dir, "movies"))
+def genre_pivot(spark: SparkSession, input_dir: str, *, genres: Sequence[str] = STANDARD_GENRES) -> DataFrame:
+    """Pivot the catalogue into a column of counts for each of the genres, and one for all others."""
+    return pivot_genres(read_table(spark, input_dir, "movies"), genres)
 
 
 def genre_vocabulary(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -83,5 +92,17 @@ def rating_count_buckets(spark: SparkSession, input_dir: str, *, buckets: int =
     return encoders.with_buckets(counts, "rating_count", encoders.quantile_cuts(counts, "rating_count", buckets))
 
 
+def _with_ml_vectors(encoded: DataFrame) -> DataFrame:
+    id_position = F.when(F.col("id_index").isNotNull(), F.array("id_index"))
+    scaled = F.when(F.col("scaled_avg_rating").isNotNull(), array_to_vector(F.array("scaled_avg_rating")))
+    return encoded.withColumns(
+        {
+            "id_vector": indicator_vector(F.col("id_size"), id_position),
+            "genre_vector": indicator_vector(F.col("genre_size"), F.col("genre_indices")),
+            "scaled_avg_vector": scaled,
+        }
+    )
+
+
 def _show_vocabulary(index: GenreIndex) -> None:
     reporting.show("Genres in index order", index.table.orderBy("genre_index"), MOST_INLINE_GENRES)

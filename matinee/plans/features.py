@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.filesystem import child
+from matinee.functions.arrays import slots
 from matinee.functions.catalog import clean_title, release_year
-from matinee.operators import history, splits
+from matinee.operators import splits
 from matinee.operators.feature_rows import MOVIE_STATISTICS, feature_rows, for_csv, with_genre_counts
+from matinee.operators.history import HISTORY_ROWS, History, current_history
 from matinee.operators.movies import catalog_facts, rated_movie_facts, with_genre_slots, with_movie_facts
 from matinee.operators.quantiles import quantile
 from matinee.operators.ratings import with_group_size, with_label, with_movie_share
-from matinee.schemas import MOVIE_GENRE_SLOTS, RATINGS, USER_GENRE_SLOTS
+from matinee.schemas import MOVIE_GENRE_SLOTS, RATED_MOVIE_SLOTS, RATINGS, SAMPLE_TABLES, USER_GENRE_SLOTS
 from matinee.sources.csv_files import write_csv
 from matinee.sources.tables import read_table, write_table
 from matinee.workspace import materialize, output_folder
@@ -25,7 +27,7 @@ def feature_job(
     sample_rate: float = splits.SAMPLE_RATE,
     *,
     seed: int = 0,
-    history_rows: int = history.HISTORY_ROWS,
+    history_rows: int = HISTORY_ROWS,
     recent_first: bool = False,
     multi_hot: bool = False,
     files: int | None = None,
@@ -34,7 +36,8 @@ def feature_job(
 
     Every rating with at least two earlier ones gets a label, movie features and history features. A random
     sample of these rows is split at about the 80% point of its time line and written to the CSV folders
-    ``train`` and ``test``. Returns all rows, with ``subset`` saying where each went, if anywhere.
+    ``training_samples.csv`` and ``test_samples.csv``, which the click-model jobs can read. Returns all rows,
+    with ``subset`` saying where each went, if anywhere.
     """
     sampled = splits.in_sample(sample_rate, seed, "user_id", "position")
     features = feature_rows(
@@ -49,8 +52,8 @@ def feature_job(
     split = features.withColumn("subset", F.when(F.col("sampled"), splits.subset_at(boundary))).drop("sampled")
 
     output = output_folder(spark, output_dir)
-    for subset in splits.SUBSETS:
-        write_csv(for_csv(splits.rows_of(split, subset)), child(output, subset), files=files)
+    for subset, table in SAMPLE_TABLES.items():
+        write_csv(for_csv(splits.rows_of(split, subset)), child(output, f"{table}.csv"), files=files)
     return split
 
 
@@ -94,33 +97,38 @@ def rating_movie_features_multi_hot(spark: SparkSession, input_dir: str) -> Data
 
 def user_history_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     """Summarise the stars and release years of the user's previous 100 ratings, for each rating."""
-    habits = history.rating_habits() | history.release_year_habits()
     years = catalog_facts(read_table(spark, input_dir, "movies")).drop("genres")
-    rows = history.with_history(read_table(spark, input_dir, "ratings"), habits, movie_facts=years)
-    rows = rows.withColumn("user_avg_release_year", F.col("user_avg_release_year").cast("int"))
-    return rows.select(*RATINGS.names, "user_rating_count", *habits)
+    rows = History.of(read_table(spark, input_dir, "ratings"), years).with_habits().finish()
+    return rows.select(
+        *RATINGS.names,
+        "user_rating_count",
+        "user_avg_rating",
+        "user_rating_stddev",
+        "user_avg_release_year",
+        "user_release_year_stddev",
+    )
 
 
 def user_history_liked_movies(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the likes among the user's previous 100 ratings and slot the earliest five, for each rating."""
-    rows = history.with_history(read_table(spark, input_dir, "ratings"), history.liked_movies())
-    return rows.select(*RATINGS.names, "liked_movies").withColumns(history.liked_movie_slots())
+    rows = History.of(read_table(spark, input_dir, "ratings")).with_liked_movies().finish()
+    return rows.select(*RATINGS.names, "liked_movies").withColumns(slots("liked_movies", RATED_MOVIE_SLOTS))
 
 
 def user_history_recent_movies(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give the latest five likes among the user's previous 100 ratings, for each rating."""
-    latest = history.liked_movie_slots(recent_first=True)
-    return user_history_liked_movies(spark, input_dir).withColumns(latest).drop("liked_movies")
+    rows = History.of(read_table(spark, input_dir, "ratings")).with_liked_slots(recent_first=True).finish()
+    return rows.select(*RATINGS.names, *RATED_MOVIE_SLOTS)
 
 
 def user_history_genres(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give the five genres liked most often among the user's previous 100 ratings, for each rating."""
     ratings, genres = read_table(spark, input_dir, "ratings"), read_table(spark, input_dir, "movies").drop("title")
-    rows = history.with_history(ratings, {}, movie_facts=genres, favourite_genres=True)
+    rows = History.of(ratings, genres).with_favourite_genres().finish()
     return rows.select(*RATINGS.names, *USER_GENRE_SLOTS)
 
 
 def user_latest_features(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the table ``user_features``: each user's history features as their next request needs them."""
-    current = history.current_history(read_table(spark, input_dir, "ratings"), read_table(spark, input_dir, "movies"))
+    current = current_history(read_table(spark, input_dir, "ratings"), read_table(spark, input_dir, "movies"))
     return write_table(current, child(output_folder(spark, output_dir), "user_features"))

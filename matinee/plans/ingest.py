@@ -24,17 +24,17 @@ STORED, DELIVERED = "stored", "delivered"
 
 
 def ratings_csv_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read delivered ratings into ``ratings_accepted``, and set bad lines aside in ``ratings_rejected``."""
+    """Read delivered ratings into ``accepted/ratings.parquet``, and set bad lines aside under ``rejected``."""
     return _ingest(spark, input_dir, output_dir, "ratings")
 
 
 def movies_csv_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read delivered movies into ``movies_accepted``, and set bad lines aside in ``movies_rejected``."""
+    """Read delivered movies into ``accepted/movies.parquet``, and set bad lines aside under ``rejected``."""
     return _ingest(spark, input_dir, output_dir, "movies")
 
 
 def links_csv_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read delivered links into ``links_accepted``, and set bad lines aside in ``links_rejected``."""
+    """Read delivered links into ``accepted/links.parquet``, and set bad lines aside under ``rejected``."""
     return _ingest(spark, input_dir, output_dir, "links")
 
 
@@ -52,16 +52,15 @@ def samples_csv_round_trip(
 
     def through_csv(table: str, subset: str, header: bool) -> DataFrame:
         write_csv(read_table(spark, input_dir, table), child(output, subset), header=header, files=files)
-        return read_csv(spark, child(output, subset), schemas.SAMPLES, header=header)
+        return read_csv(spark, child(output, subset), schemas.SAMPLES, header=header, line_breaks=True)
 
     return stack_subsets(through_csv("training_samples", TRAIN, True), through_csv("test_samples", TEST, False))
 
 
 def embedding_text_export(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the movie vectors to the text folder ``movie_vectors``, and return each line as it reads back."""
-    path = child(output_folder(spark, output_dir), "movie_vectors")
-    write_vectors(read_table(spark, input_dir, "movie_vectors"), path)
-    return read_vectors(spark, path).select("movie_id", "line", "emb")
+    """Write the movie vectors to ``movie_vectors.txt``, and return each line as it reads back."""
+    vectors = read_table(spark, input_dir, "movie_vectors")
+    return read_vectors(spark, write_vectors(vectors, output_folder(spark, output_dir), "movie_vectors"))
 
 
 def embedding_text_import(spark: SparkSession, input_dir: str, *, size: int = schemas.VECTOR_SIZE) -> DataFrame:
@@ -70,7 +69,9 @@ def embedding_text_import(spark: SparkSession, input_dir: str, *, size: int = sc
     return parse_vectors(lines, size=size).select("line_id", "ok", "movie_id", "emb")
 
 
-def embedding_store_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def embedding_store_upsert(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, delivery_dir: str | None = None
+) -> DataFrame:
     """Publish delivered movie vectors in the table ``vector_store``, which starts out as ``movie_vectors``.
 
     A movie's last good line wins over what the store has, and that over ``movie_vectors``.
@@ -78,7 +79,7 @@ def embedding_store_upsert(spark: SparkSession, input_dir: str, output_dir: str
     initial = read_table(spark, input_dir, "movie_vectors").withColumn("source", F.lit(STORED))
     path = child(output_folder(spark, output_dir), "vector_store")
     store = PublishedTable(spark, path, initial.schema, newest_per("movie_id"))
-    delivered = parse_vectors(read_delivery(spark, input_dir, "vectors")).where("ok")
+    delivered = parse_vectors(read_delivery(spark, delivery_dir or input_dir, "vectors")).where("ok")
     candidates = (
         delivered.select("movie_id", "emb", F.lit(DELIVERED).alias("source"), F.lit(0).alias("age"), "line_id")
         .unionByName(store.read().withColumn("age", F.lit(1)), allowMissingColumns=True)
@@ -88,7 +89,9 @@ def embedding_store_upsert(spark: SparkSession, input_dir: str, output_dir: str
     return store.read()
 
 
-def ratings_delivery_merge(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def ratings_delivery_merge(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, delivery_dir: str | None = None
+) -> DataFrame:
     """Merge delivered and stored ratings into ``merged_ratings``, keeping each user's latest per movie.
 
     At equal times a delivered rating beats a stored one, and then the higher rating wins. What earlier runs
@@ -98,7 +101,7 @@ def ratings_delivery_merge(spark: SparkSession, input_dir: str, output_dir: str
     stored = read_table(spark, input_dir, "ratings").withColumn("source", F.lit(STORED))
     path = child(output_folder(spark, output_dir), "merged_ratings")
     table = PublishedTable(spark, path, stored.schema, newest_per(*pair))
-    delivered = LAYOUTS["ratings"].good_rows(read_delivery(spark, input_dir, "ratings")).drop("line_id")
+    delivered = LAYOUTS["ratings"].good_rows(read_delivery(spark, delivery_dir or input_dir, "ratings")).drop("line_id")
     candidates = stored.unionByName(table.read()).unionByName(delivered.withColumn("source", F.lit(DELIVERED)))
     precedence = [F.desc("ts"), (F.col("source") == DELIVERED).desc(), F.desc("rating")]
     table.replace(top_rows_per_key(candidates, pair, precedence, 1))
@@ -110,7 +113,7 @@ def _ingest(spark: SparkSession, input_dir: str, output_dir: str | None, feed: s
     parsed = layout.parse(read_delivery(spark, input_dir, feed))
     parsed = materialize(parsed.withColumn("line", F.when(~F.col("ok"), F.col("line"))))
     output = output_folder(spark, output_dir)
-    write_table(parsed.where("ok").select(*layout.schema.names), child(output, f"{feed}_accepted"))
+    write_table(parsed.where("ok").select(*layout.schema.names), child(output, "accepted", f"{feed}.parquet"))
     rejected = parsed.where("NOT ok").select("line_id", "file_name", "line_no", "line")
-    write_table(rejected, child(output, f"{feed}_rejected"))
+    write_table(rejected, child(output, "rejected", f"{feed}.parquet"))
     return parsed.select("line_id", "ok", *layout.schema.names)

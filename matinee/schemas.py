@@ -54,6 +54,8 @@ SAMPLE_FIELDS = _schema(
     **dict.fromkeys(USER_GENRE_SLOTS, _TEXT),
 )
 SAMPLES = StructType([StructField("sample_id", _LONG), *SAMPLE_FIELDS])
+# The table that holds each subset of the click samples.
+SAMPLE_TABLES = {"train": "training_samples", "test": "test_samples"}
 
 TABLES = {
     "ratings": RATINGS,

@@ -8,12 +8,17 @@ from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS = "spark.matinee.hotKeyRows"
 
+_ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(name: str = "matinee", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and partition counts are left to ``spark-submit``."""
     defaults = {
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        # Per-user and per-word stream state outgrows the heap, which is where the default store keeps it.
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE_STORE,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         # Recording the Python call site of every column expression dominates the planning of wide queries.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

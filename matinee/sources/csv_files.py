@@ -25,13 +25,21 @@ _BAD_LINE = "_bad_line"
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType, *, header: bool = True, mode: str = "FAILFAST"
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    *,
+    header: bool = True,
+    mode: str = "FAILFAST",
+    line_breaks: bool = False,
 ) -> DataFrame:
     """Read CSV whose columns are in the order of ``schema``. Empty fields are null.
 
-    By default a malformed line is an error, so that rows never go missing unnoticed.
+    By default a malformed line is an error, so that rows never go missing unnoticed. ``line_breaks`` allows
+    them inside quoted fields, at the price that each file is read by a single task.
     """
-    return spark.read.options(**DIALECT).csv(path, schema=schema, header=header, mode=mode)
+    multi_line = {"multiLine": "true", "lineSep": "\n"} if line_breaks else {}
+    return spark.read.options(**DIALECT, **multi_line).csv(path, schema=schema, header=header, mode=mode)
 
 
 def write_csv(rows: DataFrame, path: str, *, header: bool = True, files: int | None = None) -> None:

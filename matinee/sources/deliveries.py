@@ -15,13 +15,16 @@ from matinee.workspace import materialize
 def read_delivery(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     """The lines of one feed.
 
-    They come from the folder's ``file_lines`` table if it has one, else from the files in its subfolder
-    named after the feed, else from the files in the folder itself.
+    They come from the first of these that the folder has: a ``file_lines`` table, a subfolder named after the
+    feed, CSV or text files whose names start with the feed's, or any files at all.
     """
     if filesystem.exists(spark, filesystem.child(folder, "file_lines.parquet")):
-        return read_table(spark, folder, "file_lines").where(F.col("feed") == feed).drop("feed")
-    subfolder = filesystem.child(folder, feed)
-    return read_numbered_lines(spark, subfolder if filesystem.exists(spark, subfolder) else str(folder))
+        lines = read_table(spark, folder, "file_lines").where(F.col("feed") == feed)
+        return lines.withColumn("line_no", F.col("line_no").cast("long")).drop("feed")
+    for pattern in (filesystem.child(folder, feed), filesystem.child(folder, feed + "*.{csv,txt}*")):
+        if filesystem.matching(spark, pattern):
+            return read_numbered_lines(spark, pattern)
+    return read_numbered_lines(spark, str(folder))
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -54,6 +54,8 @@ class PublishedTable:
 
     def apply(self, changes: DataFrame, version: int) -> None:
         """Publish ``changes``, one row per key, as a version. Repeating a version does not apply it twice."""
+        if any(_version_of(folder) > version for folder in self._current_folders()):
+            raise RuntimeError(f"{self.path} is already past version {version}: it was written by another stream")
         earlier = self._current_folders(before=version)
         if len(earlier) < self.most_changes:
             self._write(changes, version, "changes")

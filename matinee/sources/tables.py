@@ -7,25 +7,30 @@ from pyspark.sql import DataFrame, SparkSession
 from matinee import filesystem
 from matinee.schemas import SAMPLES, TABLES
 from matinee.sources.csv_files import read_csv, read_samples_csv
-
-FORMATS = ("parquet", "csv")
+from matinee.sources.vector_text import read_vectors
 
 
 def locate_table(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
-    """The path and format of ``<name>.parquet`` or else ``<name>.csv``; each may be a file or a folder."""
-    for file_format in FORMATS:
-        path = filesystem.child(folder, f"{name}.{file_format}")
+    """The path and suffix of a table, which may be a file or a folder.
+
+    ``<name>.parquet`` comes first, and then ``<name>.csv`` or, for a table of vectors by id, ``<name>.txt``.
+    """
+    suffixes = ("parquet", "txt" if "emb" in TABLES[name].names else "csv")
+    for suffix in suffixes:
+        path = filesystem.child(folder, f"{name}.{suffix}")
         if filesystem.exists(spark, path):
-            return path, file_format
-    raise FileNotFoundError(f"{folder} holds neither {name}.parquet nor {name}.csv")
+            return path, suffix
+    raise FileNotFoundError(f"{folder} holds neither " + " nor ".join(f"{name}.{suffix}" for suffix in suffixes))
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one of ``schemas.TABLES`` under its declared schema, from Parquet or from CSV with a header."""
+    """Read one of ``schemas.TABLES`` under its declared schema: from Parquet, header CSV or vector text."""
     schema = TABLES[name]
-    path, file_format = locate_table(spark, folder, name)
-    if file_format == "parquet":
+    path, suffix = locate_table(spark, folder, name)
+    if suffix == "parquet":
         return spark.read.schema(schema).parquet(path)
+    if suffix == "txt":
+        return read_vectors(spark, path, schema.names[0]).drop("line")
     return read_samples_csv(spark, path) if schema == SAMPLES else read_csv(spark, path, schema)
 
 

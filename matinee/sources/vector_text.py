@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.filesystem import child
 from matinee.functions.text import spaced, words
 from matinee.schemas import VECTOR_SIZE
 from matinee.sources.csv_lines import INTEGER
@@ -15,18 +16,22 @@ _NUMBER = r"-?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _ANY_ID = "-?[0-9]++"
 
 
-def write_vectors(vectors: DataFrame, path: str, key: str = "movie_id") -> None:
-    """Replace the text folder at ``path``. Values are written with enough digits to read back the same."""
+def write_vectors(vectors: DataFrame, folder: str, name: str, key: str = "movie_id") -> str:
+    """Replace the text folder ``<name>.txt`` and return its path. Values keep enough digits to read back the same."""
+    path = child(folder, f"{name}.txt")
     line = F.concat(F.col(key).cast("string"), F.lit(":"), spaced(F.col("emb")))
     vectors.select(line).write.mode("overwrite").text(path)
+    return path
 
 
-def read_vectors(
-    spark: SparkSession, path: str, key: str = "movie_id", *, size: int = VECTOR_SIZE, element: str = "float"
-) -> DataFrame:
-    """Read what ``write_vectors`` wrote, as ``parse_vectors`` returns it."""
+def read_vectors(spark: SparkSession, path: str, key: str = "movie_id", *, element: str = "float") -> DataFrame:
+    """``(<key>, line, emb)`` from what ``write_vectors`` wrote. A malformed line is an error."""
     lines = spark.read.text(path).toDF("line")
-    return parse_vectors(lines, key, size=size, element=element, id_pattern=_ANY_ID)
+    first = lines.where(F.col("line") != "").first()
+    size = first.line.count(" ") + 1 if first else VECTOR_SIZE
+    failure = F.raise_error(F.format_string(f"not an id and {size} numbers: %s", "line"))
+    parsed = parse_vectors(lines, key, size=size, element=element, id_pattern=_ANY_ID)
+    return parsed.select(F.coalesce(key, failure).alias(key), "line", F.coalesce("emb", failure).alias("emb"))
 
 
 def parse_vectors(

@@ -16,7 +16,6 @@ def spark():
         "matinee tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         },

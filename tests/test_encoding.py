@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.ml.linalg import DenseVector, SparseVector
 
 from matinee.operators import encoders, genres
 from matinee.operators.genres import BY_NAME, GenreIndex
@@ -37,6 +38,16 @@ def test_a_vocabulary_too_large_to_inline_gives_the_same_result(spark, awkward_t
     assert_same_rows(job(spark, awkward_tables), run_sql(awkward_tables, statement))
 
 
+def test_encodings_as_ml_vectors(spark, tmp_path):
+    folder = write_tables(tmp_path, movies=[(1, None, "b|a"), (2, None, None)], ratings=[(1, 1, 2.0, 1), (1, 3, 4.0, 1)])
+    encoded = encoding.encode_job(spark, folder, ml_vectors=True).orderBy("movie_id")
+    assert list(map(tuple, encoded.select("id_vector", "genre_vector", "scaled_avg_vector").collect())) == [
+        (SparseVector(3, {1: 1.0}), SparseVector(2, {0: 1.0, 1: 1.0}), DenseVector([0.0])),
+        (SparseVector(3, {2: 1.0}), None, None),
+        (None, None, DenseVector([1.0])),
+    ]
+
+
 def test_saved_index_replaces_an_earlier_one_and_works_without_the_catalogue(spark, tmp_path):
     path = str(tmp_path / "index")
     movies = frame(spark, "movies", [(1, None, "b|c"), (2, None, "c|a|a")])

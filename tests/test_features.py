@@ -9,10 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from matinee.operators import history
+from matinee.operators.history import History
 from matinee.plans import features, features_sql, sampling
-from matinee.schemas import RATED_MOVIE_SLOTS, RATINGS, USER_GENRE_SLOTS
-from matinee.sources.csv_files import read_samples_csv
+from matinee.schemas import RATED_MOVIE_SLOTS, RATINGS, SAMPLE_TABLES, USER_GENRE_SLOTS
 from matinee.sources.tables import read_table
 from tests.support import assert_same_rows, frame, rows_of, run_sql, settings, text_lines, write_tables
 
@@ -38,13 +37,15 @@ def test_feature_job_writes_the_sample_it_returns_and_replaces_earlier_output(sp
     assert abs(sampled - 0.1 * timed) < 5 * 0.3 * timed**0.5
     assert 0.75 <= sizes["train"] / sampled <= 0.85
 
-    written = {subset: list(csv.DictReader(text_lines(tmp_path / subset))) for subset in ("train", "test")}
+    written = {
+        subset: list(csv.DictReader(text_lines(tmp_path / f"{table}.csv"))) for subset, table in SAMPLE_TABLES.items()
+    }
     assert max(int(row["ts"]) for row in written["train"]) < min(int(row["ts"]) for row in written["test"])
     for subset, records in written.items():
         assert all(re.fullmatch(r"(\d+\.\d\d)?", record["user_release_year_stddev"]) for record in records)
         columns = [*RATINGS.names, "label", *RATED_MOVIE_SLOTS]
         returned = result.where(F.col("subset") == subset).select(columns)
-        assert_same_rows(read_samples_csv(spark, str(tmp_path / subset)).select(columns), returned)
+        assert_same_rows(read_table(spark, tmp_path, SAMPLE_TABLES[subset]).select(columns), returned)
 
 
 def test_copies_of_a_rating_are_sampled_independently(spark, tmp_path):
@@ -73,17 +74,18 @@ def test_favourite_genres_equal_counting_each_frame(spark, history_rows, batch_r
 
     movies = frame(spark, "movies", [(movie, None, "|".join(listed) or None) for movie, listed in genres.items()])
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
-        found = history.with_history(
-            frame(spark, "ratings", ratings),
-            {},
-            movie_facts=movies,
-            favourite_genres=True,
-            history_rows=history_rows,
-            min_history_rows=0,
-        )
+        found = History.of(frame(spark, "ratings", ratings), movies, history_rows).with_favourite_genres().finish(0)
         assert rows_of(found.select("ts", *USER_GENRE_SLOTS)) == expected
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("stars", [[-100.0, 99.99, 3.3], [1 / 3, 4.0], [1e6 + 0.5, 1e6 + 1], [1e150, 2.0]])
+def test_history_statistics_stay_precise_for_any_ratings(spark, tmp_path, stars):
+    ratings = [(1, 1, rating, ts) for ts, rating in enumerate([*stars * 10, None, *[stars[-1]] * 120])]
+    folder = write_tables(tmp_path, ratings=ratings, movies=[])
+    assert_same_rows(features.user_history_stats(spark, folder), run_sql(folder, features_sql.USER_HISTORY_STATS))
+
+
 def test_sample_is_a_repeatable_share_of_the_rows(spark, medium_tables):
     ratings = Counter(rows_of(read_table(spark, medium_tables, "ratings")))
     sample = rows_of(sampling.ratings_sample(spark, medium_tables, rate=0.2, seed=3))

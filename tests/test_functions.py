@@ -74,13 +74,8 @@ def test_plain_numbers_have_no_thousands_separator(spark):
 
 def test_vector_arithmetic(spark):
     a, b = vectors.components("a", 2), vectors.components("b", 2)
-    results = F.array(
-        vectors.dot(a, b),
-        vectors.distance(a, b),
-        vectors.cosine(a, b),
-        *vectors.mean_pool([a, b]),
-        *vectors.bi_interaction([a, b]),
-    )
+    products = F.array(vectors.dot(a, b), vectors.distance(a, b), vectors.cosine(a, b))
+    results = F.concat(products, vectors.mean_pool(["a", "b"], 2), vectors.bi_interaction(["a", "b"], 2))
     both, one_missing = evaluate(
         spark, results, "a array<float>, b array<float>", [([1.0, 2.0], [3.0, 4.0]), (None, [3.0, 4.0])]
     )
