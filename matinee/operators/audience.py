@@ -38,10 +38,8 @@ def user_overview(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Each user's share of the log, the distribution of their stars, and their taste in release years."""
     dated = with_movie_facts(ratings.drop("ts"), catalog_facts(movies).drop("genres"))
     # A year has four digits, so the set of a user's years is bounded.
-    years = F.array_size(F.collect_set("release_year")).cast("long")
-    profile = rating_profile(
-        dated, "user_id", F.avg("release_year").alias("avg_release_year"), years.alias("release_year_count")
-    )
+    years = F.array_size(F.collect_set("release_year")).cast("long").alias("release_year_count")
+    profile = rating_profile(dated, "user_id", F.avg("release_year").alias("avg_release_year"), years, source=ratings)
     return profile.withColumn("share", F.col("rating_count") / row_count(ratings))
 
 

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from matinee.functions.numbers import quotient
-from matinee.operators.skew import hot_keys
-from matinee.session import hot_key_rows
+from matinee.operators.skew import explode_span, hot_keys
+from matinee.session import hot_key_rows, shuffle_partitions
 from matinee.workspace import materialize
 
 BLOCK = "_block"
@@ -39,36 +39,32 @@ def top_rows_per_key(rows: DataFrame, keys: Sequence[str], order: Order, count:
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Order, amounts: Mapping[str, Column]
-) -> DataFrame:
+def running_totals(rows: DataFrame, keys: Sequence[str], order: Order, amounts: Mapping[str, Column]) -> DataFrame:
     """Add ``<name>_before``, each amount's sum over the key's earlier rows, and ``<name>_total``.
 
-    The rows are range-partitioned into slices. Each slice is summed on its own and then shifted by the
-    totals of the slices before it. Keys must not be null; without keys all rows form one group.
+    The rows are range-partitioned into slices, and each slice is summed on its own. A key that runs across
+    slices is then shifted by its sums in the others. Rows must be distinct in their keys and order, and keys
+    must not be null. Without keys all rows form one group.
     """
     group = list(keys) or ["_all"]
     ranged = rows.repartitionByRange(*keys, *order)
     sliced = materialize(ranged.withColumns({"_all": F.lit(0), "_slice": F.spark_partition_id()}))
-    within = Window.partitionBy(*group, "_slice")
-    if len(sliced.inputFiles()) <= 1:
-        # Spark found the rows few enough for a single slice, so there is nothing to shift.
-        return sliced.withColumns(_totals(amounts, within, order)).drop("_all", "_slice")
-
-    slice_sums = sliced.groupBy(*group, "_slice").agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
-    across = _totals({name: F.col(name) for name in amounts}, Window.partitionBy(*group), ["_slice"])
-    shifted = {
-        f"{name}_before": F.col(f"{name}_before") + _sum_before(amount, within.orderBy(*order))
-        for name, amount in amounts.items()
-    }
-    joined = sliced.join(slice_sums.withColumns(across).drop(*amounts), [*group, "_slice"])
-    return joined.withColumns(shifted).select(*rows.columns, *across)
+    totals = _totals(amounts, Window.partitionBy(*group, "_slice"), order)
+    summed = sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice").withColumns(totals)
+    if len(sliced.inputFiles()) > 1:
+        summed = _carry_across_slices(summed, sliced, group, amounts)
+    return summed.select(*rows.columns, *totals)
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Number each key's rows from 0 in ``order``."""
-    counted = running_totals(rows, keys, order, {"_rows": F.lit(1)})
-    return counted.select(*rows.columns, F.col("_rows_before").alias(name))
+    """Number each key's rows from 0 in ``order``.
+
+    No order can split a large group of equal rows, so copies are counted first and then numbered by arithmetic.
+    """
+    copies, first = F.col("_copies"), F.col("_copies_before")
+    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    counted = running_totals(distinct, keys, order, {"_copies": copies}).drop("_copies_total")
+    return explode_span(counted, first, first + copies - 1, name).select(*rows.columns, name)
 
 
 @dataclass(frozen=True)
@@ -122,11 +118,26 @@ def overlapping_chunks(position: Column, size: int, overlap: int) -> Column:
 
 
 def _totals(amounts: Mapping[str, Column], group: WindowSpec, order: Order) -> dict[str, Column]:
-    ordered = group.orderBy(*order)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    before = {f"{name}_before": _sum_before(amount, ordered) for name, amount in amounts.items()}
-    return before | {f"{name}_total": F.sum(amount).over(whole) for name, amount in amounts.items()}
+    earlier = group.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    whole = group.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = {}
+    for name, amount in amounts.items():
+        totals[f"{name}_before"] = F.coalesce(F.sum(amount).over(earlier), F.lit(0))
+        totals[f"{name}_total"] = F.sum(amount).over(whole)
+    return totals
 
 
-def _sum_before(amount: Column, window: WindowSpec) -> Column:
-    return F.coalesce(F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+def _carry_across_slices(
+    summed: DataFrame, sliced: DataFrame, group: list[str], amounts: Mapping[str, Column]
+) -> DataFrame:
+    sums = sliced.groupBy(*group, "_slice").agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
+    slice_amounts = {"_slices": F.lit(1), **{name: F.col(name) for name in amounts}}
+    totals = _totals(slice_amounts, Window.partitionBy(*group), ["_slice"])
+    # Only the first and the last key of a slice can be in another one, which bounds this table.
+    shared = sums.withColumns(totals).where(F.col("_slices_total") > 1)
+    carries = F.broadcast(shared.select(*group, "_slice", F.struct(*totals).alias("_carry")))
+    carried = {}
+    for name in amounts:
+        carried[f"{name}_before"] = F.col(f"{name}_before") + F.coalesce(f"_carry.{name}_before", F.lit(0))
+        carried[f"{name}_total"] = F.coalesce(f"_carry.{name}_total", f"{name}_total")
+    return summed.join(carries, [*group, "_slice"], "left").withColumns(carried)

@@ -58,17 +58,20 @@ def quantile(rows: DataFrame, column: str, fraction: float, error: float = 0.0)
     return rows.agg(approximate_quantile(column, fraction, error)).first()[0]
 
 
-def aggregate_with_median(rows: DataFrame, key: str, value: str, *aggregates: Column) -> DataFrame:
+def aggregate_with_median(
+    rows: DataFrame, key: str, value: str, *aggregates: Column, source: DataFrame | None = None
+) -> DataFrame:
     """Group by ``key`` and compute ``aggregates`` together with the exact ``median_<value>``.
 
     A column with few distinct values, such as stars, takes one aggregation. Otherwise the median is read
-    off the running totals of each key's value counts.
+    off the running totals of each key's value counts. ``source`` has the same keys and values as ``rows`` and is
+    cheaper to scan.
     """
-    name = f"median_{value}"
-    if rows.agg(F.approx_count_distinct(value)).first()[0] <= _MOST_COUNTED_VALUES:
+    name, source = f"median_{value}", rows if source is None else source
+    if source.agg(F.approx_count_distinct(value)).first()[0] <= _MOST_COUNTED_VALUES:
         return rows.groupBy(key).agg(*aggregates, F.median(value).alias(name))
 
-    counts = rows.where(F.col(value).isNotNull()).groupBy(key, value).count()
+    counts = source.where(F.col(value).isNotNull()).groupBy(key, value).count()
     ranked = running_totals(counts, [key], [value], {"count": F.col("count")})
     before, half = F.col("count_before"), F.col("count_total") / 2
     middle = ranked.where(half.between(before, before + F.col("count")))

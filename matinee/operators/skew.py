@@ -113,8 +113,10 @@ def salted_join(
 
 def explode_span(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
     """Repeat each row for every integer from ``first`` to ``last``, sharing long spans among tasks."""
-    run = hot_key_rows(rows.sparkSession)
-    runs = rows.withColumn("_run", F.explode(F.sequence(first, last, F.lit(run))))
-    run_end = F.least(F.col("_run") + (run - 1), last)
-    spread = runs.repartition(*runs.columns)
+    spark = rows.sparkSession
+    run = F.greatest(F.lit(hot_key_rows(spark)), F.ceil(F.sqrt(last - first)))
+    runs = rows.withColumn("_run", F.explode(F.sequence(first, last, run)))
+    run_end = F.least(F.col("_run") + run - 1, last)
+    # A fixed number of partitions: Spark would merge them by their size before the rows multiply.
+    spread = runs.repartition(shuffle_partitions(spark), *runs.columns)
     return spread.withColumn(name, F.explode(F.sequence("_run", run_end))).drop("_run")

@@ -13,7 +13,7 @@ from matinee.operators.feature_rows import MOVIE_STATISTICS, feature_rows, for_c
 from matinee.operators.history import HISTORY_ROWS, History, current_history
 from matinee.operators.movies import catalog_facts, rated_movie_facts, with_genre_slots, with_movie_facts
 from matinee.operators.quantiles import quantile
-from matinee.operators.ratings import with_group_size, with_label, with_movie_share
+from matinee.operators.ratings import with_earlier_movie_statistics, with_group_size, with_label, with_movie_share
 from matinee.schemas import MOVIE_GENRE_SLOTS, RATED_MOVIE_SLOTS, RATINGS, SAMPLE_TABLES, USER_GENRE_SLOTS
 from matinee.sources.csv_files import write_csv
 from matinee.sources.tables import read_table, write_table
@@ -95,6 +95,15 @@ def rating_movie_features_multi_hot(spark: SparkSession, input_dir: str) -> Data
     return with_movie_facts(ratings, facts).select(*RATINGS.names, "genre_counts", "release_year", *MOVIE_STATISTICS)
 
 
+def rating_movie_features_as_of(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Add to each rating its movie's rating count and mean as they stood just before it.
+
+    The statistics of the other feature jobs include the rating itself and later ones, which flatters a model's
+    test results. These are what the model would have known at the time.
+    """
+    return with_earlier_movie_statistics(read_table(spark, input_dir, "ratings"))
+
+
 def user_history_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     """Summarise the stars and release years of the user's previous 100 ratings, for each rating."""
     years = catalog_facts(read_table(spark, input_dir, "movies")).drop("genres")

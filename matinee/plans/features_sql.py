@@ -86,6 +86,13 @@ counted AS (
 SELECT {_RATING}, genre_counts, {_MOVIE_NUMBERS} FROM rated LEFT JOIN counted USING (movie_id)
 """
 
+EARLIER_MOVIE_STATISTICS = """
+SELECT *, if(ts IS NULL, NULL, count(ts) OVER earlier) AS earlier_rating_count,
+       avg(rating) FILTER (ts IS NOT NULL) OVER earlier AS earlier_avg_rating
+FROM ratings
+WINDOW earlier AS (PARTITION BY movie_id ORDER BY ts NULLS FIRST RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""
+
 USER_HISTORY_STATS = f"WITH {_HISTORY} SELECT {_RATING}, {_USER_NUMBERS} FROM history"
 
 USER_HISTORY_LIKED_MOVIES = f"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.text import spaced
 from matinee.operators import graph, sequences
+from matinee.operators.recommendations import RECOMMENDATIONS, by_last_like
 from matinee.operators.walks import WALK_COUNT, WALK_LENGTH, WALKS_PER_MOVIE, WalkGraph
 from matinee.sources.tables import read_table
 
@@ -17,6 +18,11 @@ def liked_sequences(spark: SparkSession, input_dir: str) -> DataFrame:
     return sequences.whole_sequences(likes).withColumn("sequence_text", spaced(F.col("movie_ids")))
 
 
+def liked_sequence_pieces(spark: SparkSession, input_dir: str, *, length: int = 100) -> DataFrame:
+    """Export each user's liked movies in numbered pieces, for logs in which a sequence can outgrow one row."""
+    return sequences.sequence_pieces(sequences.timed_likes(read_table(spark, input_dir, "ratings")), length)
+
+
 def transition_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give how often, and with what probability, one liked movie directly follows another."""
     return graph.transition_probabilities(_edges(spark, input_dir))
@@ -57,11 +63,9 @@ def walk_visit_expectation(
     )
 
 
-def next_movie_candidates(spark: SparkSession, input_dir: str, *, count: int = 10) -> DataFrame:
+def next_movie_candidates(spark: SparkSession, input_dir: str, *, count: int = RECOMMENDATIONS) -> DataFrame:
     """Recommend to each user the unseen movies that most often follow the last movie they liked."""
-    ratings = read_table(spark, input_dir, "ratings")
-    likes = sequences.timed_likes(ratings)
-    return graph.unseen_successors(sequences.transition_counts(likes), sequences.last_liked_movies(likes), ratings, count)
+    return by_last_like(read_table(spark, input_dir, "ratings"), count)
 
 
 def _edges(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -9,6 +9,13 @@ SELECT user_id, list(movie_id ORDER BY ts, movie_id) AS movie_ids,
 FROM likes GROUP BY user_id
 """
 
+LIKED_SEQUENCE_PIECES = f"""
+WITH {EDGES}
+SELECT user_id, place // 100 AS piece_no, list(movie_id ORDER BY place) AS movie_ids
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY ts, movie_id) - 1 AS place FROM likes)
+GROUP BY user_id, piece_no
+"""
+
 TRANSITION_MATRIX = f"""
 WITH {EDGES}
 SELECT *, n / out_count AS probability,

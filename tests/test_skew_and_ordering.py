@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from matinee.operators import quantiles
-from matinee.operators.ordering import BLOCK, LEAD_IN, Timeline, running_totals, top_rows_per_key
+from matinee.operators.ordering import BLOCK, LEAD_IN, Timeline, number_rows, running_totals, top_rows_per_key
 from matinee.operators.skew import explode_span, hot_keys, lookup
 from tests.support import assert_same_rows
 
@@ -103,6 +103,14 @@ def test_timeline_blocks_are_bounded_and_see_the_same_past(skewed, reach):
     )
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_copies_are_counted_before_they_are_ordered(spark, skewed):
+    numbered = number_rows(skewed.where("key = -1"), ["key"], ["value"], "n")
+    assert sorted(numbered.toArrow()["n"].to_pylist()) == list(range(ROWS // 3))
+    assert spark.read.parquet(*numbered.inputFiles()).count() == 1
+    assert largest_task_share(numbered) < 1 / 4
+
+
 @pytest.mark.parametrize("fraction", [0, 0.07, 0.5, 0.8, 1])
 def test_exact_quantile_over_the_whole_64_bit_range(spark, fraction):
     rng = random.Random(0)
