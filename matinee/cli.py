@@ -88,8 +88,8 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable[..., DataFram
             # Scratch space, the default in Python, would be gone as soon as the command ends.
             command.add_argument("output_dir", help="the folder that the job writes its files to")
         elif name not in ("spark", "input_dir"):
-            required = parameter.default is parameter.empty
-            presence = {"required": True} if required else {"default": parameter.default, "help": "default: %(default)s"}
+            optional = {"default": parameter.default, "help": "default: %(default)s"}
+            presence = {"required": True} if parameter.default is parameter.empty else optional
             command.add_argument("--" + name.replace("_", "-"), **presence, **_value_form(hints[name]))
 
 

@@ -42,7 +42,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
         .orderBy(F.desc("count"), "key")
         .limit(most_keys + 1)
     )
-    counts = dict(largest.collect())
+    counts = {row["key"]: row["count"] for row in largest.toArrow().to_pylist()}
     sampled = counts.pop(None, 0)
     return {key: count / sampled for key, count in counts.items() if count * most_keys >= sampled}
 

@@ -41,6 +41,14 @@ class PublishedTable:
     merge: Merge
     most_changes: int = 16
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str, merge: Merge) -> PublishedTable:
+        """An existing table, with the schema that it was written with."""
+        folders = cls(spark, path, StructType(), merge)._current_folders()
+        if not folders:
+            raise FileNotFoundError(f"nothing has been published at {path}")
+        return cls(spark, path, spark.read.parquet(folders[-1]).drop(VERSION).schema, merge)
+
     def read(self, *, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a version."""
         folders = self._current_folders(before)

@@ -39,7 +39,8 @@ def test_a_vocabulary_too_large_to_inline_gives_the_same_result(spark, awkward_t
 
 
 def test_encodings_as_ml_vectors(spark, tmp_path):
-    folder = write_tables(tmp_path, movies=[(1, None, "b|a"), (2, None, None)], ratings=[(1, 1, 2.0, 1), (1, 3, 4.0, 1)])
+    movies, ratings = [(1, None, "b|a"), (2, None, None)], [(1, 1, 2.0, 1), (1, 3, 4.0, 1)]
+    folder = write_tables(tmp_path, movies=movies, ratings=ratings)
     encoded = encoding.encode_job(spark, folder, ml_vectors=True).orderBy("movie_id")
     assert list(map(tuple, encoded.select("id_vector", "genre_vector", "scaled_avg_vector").collect())) == [
         (SparseVector(3, {1: 1.0}), SparseVector(2, {0: 1.0, 1: 1.0}), DenseVector([0.0])),
