@@ -14,6 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from matinee import reporting
+from matinee.filesystem import child
 from matinee.plans import (
     click_inputs,
     click_models,
@@ -74,14 +75,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     name, result_dir = options.pop("job"), options.pop("result_dir")
     result = jobs()[name](build_session(f"matinee {name}"), **options)
     if result_dir:
-        write_table(result, result_dir)
+        write_table(result, child(result_dir, f"{name}.parquet"))
     else:
         reporting.show("Result", result)
 
 
 def _add_arguments(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
     command.add_argument("input_dir", help="the folder that holds the job's input")
-    command.add_argument("--result-dir", help="store the job's result here as Parquet instead of printing it")
+    command.add_argument("--result-dir", help="store the result here, as JOB.parquet, instead of printing it")
     hints = typing.get_type_hints(job)
     for name, parameter in inspect.signature(job).parameters.items():
         if name == "output_dir":

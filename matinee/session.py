@@ -19,6 +19,8 @@ def build_session(name: str = "matinee", settings: Mapping[str, str] | None = No
         # Per-user and per-word stream state outgrows the heap, which is where the default store keeps it.
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE_STORE,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Lets the equal stages of an iteration share their compiled code.
+        "spark.sql.codegen.useIdInClassName": "false",
         # Recording the Python call site of every column expression dominates the planning of wide queries.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

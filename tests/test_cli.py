@@ -24,7 +24,7 @@ def test_wrong_arguments_give_a_usage_message(capsys, arguments):
 
 
 def test_options_reach_the_job_and_its_result_is_stored(spark, small_tables, tmp_path):
-    options = ["--query", *["-0.5"] * 10, "--count", "3", "--result-dir", str(tmp_path / "result")]
+    options = ["--query", *["-0.5"] * 10, "--count", "3", "--result-dir", str(tmp_path)]
     cli.main(["nearest_movies_exact", small_tables, *options])
     expected = search.nearest_movies_exact(spark, small_tables, query=[-0.5] * 10, count=3)
-    assert_same_rows(spark.read.parquet(str(tmp_path / "result")), expected)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "nearest_movies_exact.parquet")), expected)
