@@ -8,6 +8,7 @@ from matinee import filesystem
 from matinee.schemas import SAMPLES, TABLES
 from matinee.sources.csv_files import read_csv, read_samples_csv
 from matinee.sources.vector_text import read_vectors
+from matinee.workspace import materialize
 
 
 def locate_table(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
@@ -24,14 +25,17 @@ def locate_table(spark: SparkSession, folder: str, name: str) -> tuple[str, str]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one of ``schemas.TABLES`` under its declared schema: from Parquet, header CSV or vector text."""
+    """Read one of ``schemas.TABLES`` under its declared schema: from Parquet, header CSV or vector text.
+
+    Text is parsed once into a scratch table, because most jobs scan a few of their input's columns several times.
+    """
     schema = TABLES[name]
     path, suffix = locate_table(spark, folder, name)
     if suffix == "parquet":
         return spark.read.schema(schema).parquet(path)
     if suffix == "txt":
-        return read_vectors(spark, path, schema.names[0]).drop("line")
-    return read_samples_csv(spark, path) if schema == SAMPLES else read_csv(spark, path, schema)
+        return materialize(read_vectors(spark, path, schema.names[0]).drop("line"))
+    return read_samples_csv(spark, path) if schema == SAMPLES else materialize(read_csv(spark, path, schema))
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
