@@ -15,6 +15,7 @@ from matinee.workspace import materialize
 
 # Allowance for the floating-point error of a squared distance, relative to the squared lengths involved.
 _SLACK = 1e-13
+_PAIRS = pa.schema({"movie_a": pa.int64(), "movie_b": pa.int64(), "distance": pa.float64()})
 
 
 def close_pairs(movie_vectors: DataFrame, radius: float) -> DataFrame:
@@ -41,6 +42,7 @@ def close_pairs(movie_vectors: DataFrame, radius: float) -> DataFrame:
         return pa.concat_arrays(lists)
 
     placed = materialize(cells.assign(points).withColumn("cells", cells_in_reach("vec")))
+    # The aliases let Spark tell the two uses of the table apart.
     visitors = placed.select(
         F.col("id").alias("id"),
         F.col("vec").alias("vec"),
@@ -56,11 +58,12 @@ def _close_in_tile(radius: float, residents: pa.Table, visitors: pa.Table) -> pa
     left, right = to_matrix(visitors["vec"]), to_matrix(residents["vec"])
     limits = radius**2 * (1 + _SLACK) + 2 * _SLACK * squared_lengths(right)
 
-    found = [(visitor_ids[:0], resident_ids[:0], np.empty(0))]
+    # Small batches, because in a group of equal vectors every pair of the tile is close.
+    batches = []
     for part in row_slices(len(left) if len(right) else 0, len(right)):
         likely = (squared_distances(left[part], right) <= limits) & (visitor_ids[part, None] < resident_ids)
         a, b = likely.nonzero()
         distance = np.linalg.norm(left[part][a] - right[b], axis=1)
-        close = distance < radius
-        found.append((visitor_ids[part][a[close]], resident_ids[b[close]], distance[close]))
-    return pa.table(list(map(np.concatenate, zip(*found, strict=True))), ["movie_a", "movie_b", "distance"])
+        pairs = pa.record_batch([visitor_ids[part][a], resident_ids[b], distance], schema=_PAIRS)
+        batches.append(pairs.filter(distance < radius))
+    return pa.Table.from_batches(batches, _PAIRS)

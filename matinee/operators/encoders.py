@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,8 +37,29 @@ def with_buckets(rows: DataFrame, column: str, cuts: list) -> DataFrame:
     )
 
 
-def with_min_max_scale(rows: DataFrame, column: str, name: str) -> DataFrame:
-    """Add a column mapped linearly from its range onto 0 to 1, or to 0.5 if all its values are equal."""
-    low, high = rows.agg(F.min(column), F.max(column)).first()
-    value = F.col(column)
-    return rows.withColumn(name, F.when(value.isNotNull(), 0.5) if low == high else (value - low) / (high - low))
+@dataclass(frozen=True)
+class RatingEncoder:
+    """Popularity cuts and the range of mean ratings, fitted on one set of movies and applicable to any."""
+
+    cuts: list[int]
+    lowest_mean: float
+    highest_mean: float
+
+    @classmethod
+    def fit(cls, rated: DataFrame, buckets: int = BUCKETS) -> RatingEncoder:
+        """Fit on one row per movie with its ``rating_count`` and ``avg_rating``."""
+        lowest, highest = rated.agg(F.min("avg_rating"), F.max("avg_rating")).first()
+        return cls(quantile_cuts(rated, "rating_count", buckets), lowest or 0.0, highest or 0.0)
+
+    def transform(self, rated: DataFrame) -> DataFrame:
+        """Add ``scaled_avg_rating``, which maps the fitted range onto 0 to 1, and ``count_bucket``.
+
+        If the fitted means were all equal, every mean is scaled to 0.5.
+        """
+        mean = F.col("avg_rating")
+        if math.isclose(self.lowest_mean, self.highest_mean, rel_tol=1e-12):
+            scaled = F.when(mean.isNotNull(), 0.5)
+        else:
+            scaled = (mean - self.lowest_mean) / (self.highest_mean - self.lowest_mean)
+        bucketed = with_buckets(rated, "rating_count", self.cuts)
+        return bucketed.select(*rated.columns, scaled.alias("scaled_avg_rating"), F.col("bucket").alias("count_bucket"))

@@ -36,9 +36,7 @@ def encode_job(
     )
 
     rated = materialize(read_table(spark, input_dir, "ratings").groupBy("movie_id").agg(*rating_moments()))
-    scaled = encoders.with_min_max_scale(rated, "avg_rating", "scaled_avg_rating")
-    bucketed = encoders.with_buckets(scaled, "rating_count", encoders.quantile_cuts(rated, "rating_count", buckets))
-    encoded = listed.join(bucketed.select(*scaled.columns, F.col("bucket").alias("count_bucket")), "movie_id", "full")
+    encoded = listed.join(encoders.RatingEncoder.fit(rated, buckets).transform(rated), "movie_id", "full")
     return _with_ml_vectors(encoded) if ml_vectors else encoded
 
 

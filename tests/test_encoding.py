@@ -7,7 +7,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.ml.linalg import DenseVector, SparseVector
 
-from matinee.operators import encoders, genres
+from matinee.operators import genres
+from matinee.operators.encoders import RatingEncoder
 from matinee.operators.genres import BY_NAME, GenreIndex
 from matinee.plans import click_inputs, encoding, encoding_sql
 from tests.support import assert_same_rows, frame, rows_of, run_sql, write_tables
@@ -80,9 +81,15 @@ def test_count_buckets_are_cut_near_every_percentile(spark, medium_tables):
         assert (row.lower_cut, row.upper_cut) == tuple([None, *cuts, None][row.bucket : row.bucket + 2])
 
 
-def test_equal_values_scale_to_one_half(spark):
-    rows = spark.createDataFrame([(2.0,), (2.0,), (None,)], "x double")
-    assert rows_of(encoders.with_min_max_scale(rows, "x", "scaled")) == [(None, None), (2.0, 0.5), (2.0, 0.5)]
+def test_equal_means_scale_to_one_half(spark):
+    rated = spark.createDataFrame([(1, 2.0), (1, 2.0), (1, None)], "rating_count long, avg_rating double")
+    assert rows_of(RatingEncoder.fit(rated).transform(rated).select("scaled_avg_rating")) == [(None,), (0.5,), (0.5,)]
+
+
+def test_a_fitted_rating_encoder_applies_to_other_movies(spark):
+    rated = spark.createDataFrame([(1, 1.0), (5, 2.0), (9, 5.0)], "rating_count long, avg_rating double")
+    others = spark.createDataFrame([(4, 3.0), (50, 6.0)], rated.schema)
+    assert rows_of(RatingEncoder.fit(rated, buckets=2).transform(others)) == [(4, 3.0, 0.5, 0), (50, 6.0, 1.25, 1)]
 
 
 def test_strict_categories_fail_on_an_id_without_room(spark, awkward_tables):
