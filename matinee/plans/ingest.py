@@ -15,7 +15,7 @@ from matinee.operators.splits import TEST, TRAIN, stack_subsets
 from matinee.sources.csv_files import read_csv, write_csv
 from matinee.sources.csv_lines import LAYOUTS
 from matinee.sources.deliveries import read_delivery
-from matinee.sources.published import PublishedTable, newest_per
+from matinee.sources.published import SnapshotTable
 from matinee.sources.tables import read_table, write_table
 from matinee.sources.vector_text import parse_vectors, read_vectors, write_vectors
 from matinee.workspace import materialize, output_folder
@@ -78,7 +78,7 @@ def embedding_store_upsert(
     """
     initial = read_table(spark, input_dir, "movie_vectors").withColumn("source", F.lit(STORED))
     path = child(output_folder(spark, output_dir), "vector_store")
-    store = PublishedTable(spark, path, initial.schema, newest_per("movie_id"))
+    store = SnapshotTable(spark, path, initial.schema)
     delivered = parse_vectors(read_delivery(spark, delivery_dir or input_dir, "vectors")).where("ok")
     candidates = (
         delivered.select("movie_id", "emb", F.lit(DELIVERED).alias("source"), F.lit(0).alias("age"), "line_id")
@@ -97,14 +97,13 @@ def ratings_delivery_merge(
     At equal times a delivered rating beats a stored one, and then the higher rating wins. What earlier runs
     merged into the same folder takes part too, so deliveries add up and repeating one changes nothing.
     """
-    pair = ("user_id", "movie_id")
     stored = read_table(spark, input_dir, "ratings").withColumn("source", F.lit(STORED))
     path = child(output_folder(spark, output_dir), "merged_ratings")
-    table = PublishedTable(spark, path, stored.schema, newest_per(*pair))
+    table = SnapshotTable(spark, path, stored.schema)
     delivered = LAYOUTS["ratings"].good_rows(read_delivery(spark, delivery_dir or input_dir, "ratings")).drop("line_id")
     candidates = stored.unionByName(table.read()).unionByName(delivered.withColumn("source", F.lit(DELIVERED)))
     precedence = [F.desc("ts"), (F.col("source") == DELIVERED).desc(), F.desc("rating")]
-    table.replace(top_rows_per_key(candidates, pair, precedence, 1))
+    table.replace(top_rows_per_key(candidates, ["user_id", "movie_id"], precedence, 1))
     return table.read()
 
 

@@ -1,8 +1,8 @@
 """Tables that stay readable while they are being updated.
 
 Every update goes to a new numbered Parquet folder, which counts only once Spark has marked it with
-``_SUCCESS``. A stopped run therefore leaves the old table or the new one. Nothing is deleted here: folders
-numbered below the newest snapshot are no longer read and can be left to the storage's retention rules.
+``_SUCCESS``. A stopped run therefore leaves the old table or the new one. Nothing is deleted here, since a reader
+may still be using an old folder; ``current_folders`` tells a clean-up which ones to spare.
 """
 
 from __future__ import annotations
@@ -17,80 +17,110 @@ from pyspark.sql.types import LongType, StructField, StructType
 from matinee import filesystem
 from matinee.operators.ordering import top_rows_per_key
 
-VERSION = "_version"
-
 Merge = Callable[[DataFrame], DataFrame]
 
+# Part of the stored layout: readers and writers must agree on it.
+VERSIONS_PER_MERGE = 16
 
-def newest_per(*keys: str) -> Merge:
-    """The merge rule of a keyed table: a key's newest row replaces its older ones."""
-    return lambda rows: top_rows_per_key(rows, keys, [F.desc(VERSION)], 1)
+_VERSION = "_version"
+_MARKER = "_SUCCESS"
+
+
+@dataclass(frozen=True)
+class SnapshotTable:
+    """A table that is replaced as a whole."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+
+    def current_folders(self) -> list[str]:
+        """The folder that holds the table, if there is one yet."""
+        count = _version_count(self.spark, self.path)
+        return [_folder(self.path, count - 1)] if count else []
+
+    def read(self) -> DataFrame:
+        """The newest complete version, or no rows before the first."""
+        return self.spark.read.schema(self.schema).parquet(*self.current_folders())
+
+    def replace(self, rows: DataFrame) -> None:
+        """Publish ``rows``, which may be derived from ``read()``."""
+        _write(rows.select(*self.schema.names), _folder(self.path, _version_count(self.spark, self.path)))
 
 
 @dataclass(frozen=True)
-class PublishedTable:
-    """The newest snapshot below ``path`` together with the changes since, combined by ``merge``.
+class ChangeTable:
+    """A table that is updated by consecutive batches of changes, which readers combine with ``merge``.
 
-    A change costs only its own rows. After ``most_changes`` of them the next one writes a snapshot, which
-    bounds the work of a read.
+    Every 16th version takes in the 15 before it, every 256th the 255 before it, and so on. So a read opens few
+    folders, and a row is rewritten only a few times however long the stream runs.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     merge: Merge
-    most_changes: int = 16
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str, merge: Merge) -> PublishedTable:
+    def open(cls, spark: SparkSession, path: str, merge: Merge) -> ChangeTable:
         """An existing table, with the schema that it was written with."""
-        folders = cls(spark, path, StructType(), merge)._current_folders()
-        if not folders:
+        count = _version_count(spark, path)
+        if not count:
             raise FileNotFoundError(f"nothing has been published at {path}")
-        return cls(spark, path, spark.read.parquet(folders[-1]).drop(VERSION).schema, merge)
+        return cls(spark, path, spark.read.parquet(_folder(path, count - 1)).drop(_VERSION).schema, merge)
+
+    def current_folders(self) -> list[str]:
+        """The folders that hold the table."""
+        return self._folders(0, _version_count(self.spark, self.path))
 
     def read(self, *, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a version."""
-        folders = self._current_folders(before)
+        folders = self.current_folders() if before is None else self._folders(0, before)
         rows = self._read_folders(folders)
         return (self.merge(rows) if len(folders) > 1 else rows).select(*self.schema.names)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Publish ``rows`` as the whole table. They may be derived from ``read()``."""
-        folders = self._current_folders()
-        self._write(rows, _version_of(folders[-1]) + 1 if folders else 0, "snapshot")
-
     def apply(self, changes: DataFrame, version: int) -> None:
-        """Publish ``changes``, one row per key, as a version. Repeating a version does not apply it twice."""
-        if any(_version_of(folder) > version for folder in self._current_folders()):
+        """Publish ``changes``, one row per key, as the next version or in place of the last one."""
+        if filesystem.exists(self.spark, _folder(self.path, version + 1)):
             raise RuntimeError(f"{self.path} is already past version {version}: it was written by another stream")
-        earlier = self._current_folders(before=version)
-        if len(earlier) < self.most_changes:
-            self._write(changes, version, "changes")
-        else:
-            rows = self._read_folders(earlier).unionByName(_stamped(changes, version))
-            self._write(self.merge(rows), version, "snapshot")
-
-    def _current_folders(self, before: int | None = None) -> list[str]:
-        current: list[str] = []
-        for marker in filesystem.matching(self.spark, filesystem.child(self.path, "[0-9]*-*", "_SUCCESS")):
-            folder = marker.removesuffix("/_SUCCESS")
-            if before is None or _version_of(folder) < before:
-                current = [folder] if folder.endswith("-snapshot") else [*current, folder]
-        return current
+        stamp = F.lit(version).cast("long").alias(_VERSION)
+        taken_in = self._folders(version + 1 - self._span(version), version)
+        if taken_in:
+            changes = self.merge(self._read_folders(taken_in).unionByName(changes.select("*", stamp)))
+        _write(changes.select(*self.schema.names, stamp), _folder(self.path, version))
+
+    def _span(self, version: int) -> int:
+        """How many versions a version's folder holds, itself included."""
+        span = 1
+        while (version + 1) % (span * VERSIONS_PER_MERGE) == 0:
+            span *= VERSIONS_PER_MERGE
+        return span
+
+    def _folders(self, start: int, end: int) -> list[str]:
+        """The fewest folders that hold the versions from ``start`` up to but not including ``end``."""
+        folders = []
+        while end > start:
+            folders.append(_folder(self.path, end - 1))
+            end -= self._span(end - 1)
+        return folders
 
     def _read_folders(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(StructType([*self.schema, StructField(VERSION, LongType())])).parquet(*folders)
+        return self.spark.read.schema(StructType([*self.schema, StructField(_VERSION, LongType())])).parquet(*folders)
+
+
+def newest_per(*keys: str) -> Merge:
+    """The merge rule of a keyed table: a key's newest row replaces its older ones."""
+    return lambda rows: top_rows_per_key(rows, keys, [F.desc(_VERSION)], 1)
+
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        writer = _stamped(rows.select(*self.schema.names), version).write.mode("overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(filesystem.child(self.path, f"{version:012d}-{kind}"))
+def _folder(path: str, version: int) -> str:
+    return filesystem.child(path, f"{version:012d}")
 
 
-def _stamped(rows: DataFrame, version: int) -> DataFrame:
-    return rows.withColumn(VERSION, F.lit(version).cast("long"))
+def _version_count(spark: SparkSession, path: str) -> int:
+    markers = filesystem.matching(spark, filesystem.child(path, "[0-9]*", _MARKER))
+    return int(markers[-1].split("/")[-2]) + 1 if markers else 0
 
 
-def _version_of(folder: str) -> int:
-    return int(folder.rpartition("/")[2].partition("-")[0])
+def _write(rows: DataFrame, folder: str) -> None:
+    rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)

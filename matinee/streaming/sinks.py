@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from matinee import filesystem
-from matinee.sources.published import Merge, PublishedTable, newest_per
+from matinee.sources.published import ChangeTable, Merge, newest_per
 
 BATCH_INTERVAL = "1 second"
 
@@ -75,8 +75,8 @@ class TableSink:
         self._run(stream, "append", publish)
         return table.read()
 
-    def _table(self, like: DataFrame, merge: Merge) -> PublishedTable:
-        return PublishedTable(like.sparkSession, filesystem.child(self.folder, "table"), like.schema, merge)
+    def _table(self, like: DataFrame, merge: Merge) -> ChangeTable:
+        return ChangeTable(like.sparkSession, filesystem.child(self.folder, "table"), like.schema, merge)
 
     def _run(self, stream: DataFrame, mode: str, publish: Callable[[DataFrame, int], None]) -> None:
         writer = stream.writeStream.outputMode(mode).foreachBatch(publish)

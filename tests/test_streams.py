@@ -10,9 +10,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from matinee.plans import embeddings_sql, streams, streams_sql
-from matinee.sources.published import PublishedTable
+from matinee.sources.published import ChangeTable
 from matinee.streaming.sources import read_line_stream
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql, settings
 
 STREAMS = [
     (streams.word_count_stream_job, "stream_lines", streams_sql.WORD_COUNTS_PER_SECOND),
@@ -22,17 +22,16 @@ STREAMS = [
     (streams.user_recent_likes_stream, "ratings", streams_sql.RECENT_LIKES),
     (streams.user_embeddings_stream, "ratings", embeddings_sql.USER_VECTOR_SUMS),
 ]
-PARTS = 4
 
 
-def deliver(source, folder, table, *parts):
+def deliver(source, folder, table, *parts, of=4):
     """Add the files of some parts of a table. Rows are dealt out in turn, so every part has late ones."""
     rows = pq.read_table(Path(source, f"{table}.parquet"))
     target = folder / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
     for part in parts:
         unfinished = target / f"_{part}.parquet"
-        pq.write_table(rows.take(list(range(part, len(rows), PARTS))), unfinished)
+        pq.write_table(rows.take(list(range(part, len(rows), of))), unfinished)
         unfinished.rename(target / f"{part}.parquet")
 
 
@@ -44,7 +43,7 @@ def test_stop_failure_and_restart(spark, awkward_tables, tmp_path, monkeypatch,
     shutil.copy(Path(awkward_tables, "movie_vectors.parquet"), folder)
     assert_same_rows(job(spark, str(folder), output, files_per_batch=1), run_sql(folder, statement))
 
-    publish = PublishedTable.apply
+    publish = ChangeTable.apply
 
     def fail_after_publishing(*arguments):
         publish(*arguments)
@@ -52,19 +51,26 @@ def test_stop_failure_and_restart(spark, awkward_tables, tmp_path, monkeypatch,
 
     deliver(awkward_tables, folder, table, 2, 3)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost before"):
-        patch.setattr(PublishedTable, "apply", fail_after_publishing)
+        patch.setattr(ChangeTable, "apply", fail_after_publishing)
         job(spark, str(folder), output, files_per_batch=1)
     assert_same_rows(job(spark, str(folder), output, files_per_batch=1), run_sql(awkward_tables, statement))
 
 
+@pytest.mark.parametrize(("job", "table", "statement"), STREAMS[:2], ids=["added up", "upserted"])
+def test_enough_batches_for_versions_to_be_merged(spark, awkward_tables, tmp_path, job, table, statement):
+    deliver(awkward_tables, tmp_path, table, *range(17), of=17)
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        assert_same_rows(job(spark, str(tmp_path), files_per_batch=1), run_sql(awkward_tables, statement))
+
+
 def test_following_picks_up_new_files_until_stopped(spark, awkward_tables, tmp_path, monkeypatch):
-    folder, published, publish = tmp_path / "input", Semaphore(0), PublishedTable.apply
+    folder, published, publish = tmp_path / "input", Semaphore(0), ChangeTable.apply
 
     def publish_and_signal(*arguments):
         publish(*arguments)
         published.release()
 
-    monkeypatch.setattr(PublishedTable, "apply", publish_and_signal)
+    monkeypatch.setattr(ChangeTable, "apply", publish_and_signal)
     deliver(awkward_tables, folder, "stream_lines", 0, 1, 2)
     with ThreadPoolExecutor() as pool:
         running = pool.submit(streams.word_count_running_stream, spark, str(folder), follow=True)
