@@ -47,6 +47,11 @@ def dot(left: Components, right: Components) -> Column:
     return total(a * b for a, b in zip(left, right, strict=True))
 
 
+def projection(name: str, direction: Iterable[float]) -> Column:
+    """The dot product of the array column ``name`` and a fixed vector."""
+    return F.expr(" + ".join(f"`{name}`[{index}] * {float(value)!r}D" for index, value in enumerate(direction)))
+
+
 def norm(vector: Components) -> Column:
     """The Euclidean length."""
     return F.sqrt(dot(vector, vector))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee import filesystem
-from matinee.functions.vectors import components, constant, dot, total
+from matinee.functions.vectors import components, dot, projection, total
 from matinee.neighbours.exact import NEAREST_MOVIES, nearest
 from matinee.schemas import VECTOR_SIZE
 from matinee.sources.settings import read_settings, write_settings
@@ -50,11 +50,11 @@ class Projections:
 
     def along(self, axis: int) -> Column:
         """The projection of the column ``emb`` on an axis."""
-        return dot(components("emb", self.size), constant(self.axes[axis]))
+        return projection("emb", self.axes[axis])
 
-    def bucket(self, projection: Column) -> Column:
+    def bucket(self, along: Column) -> Column:
         """The bucket that holds a projection."""
-        return F.least(F.greatest(F.floor(projection / self.width), F.lit(-_FARTHEST_BUCKET)), F.lit(_FARTHEST_BUCKET))
+        return F.least(F.greatest(F.floor(along / self.width), F.lit(-_FARTHEST_BUCKET)), F.lit(_FARTHEST_BUCKET))
 
     def bucket_rows(self, vectors: DataFrame) -> DataFrame:
         """``(movie_id, table_no, projection, bucket)`` for every vector and table."""
@@ -79,7 +79,7 @@ class ProjectionIndex:
     def build(cls, vectors: DataFrame, path: str, projections: Projections) -> ProjectionIndex:
         """Write the index of ``(movie_id, emb)`` below ``path``, replacing an earlier one."""
         along = [projections.along(table) for table in range(projections.tables)]
-        buckets = {f"bucket{table}": projections.bucket(projection) for table, projection in enumerate(along)}
+        buckets = {f"bucket{table}": projections.bucket(value) for table, value in enumerate(along)}
         rest = [projections.along(axis) for axis in _sign_axes(projections)]
         signs = total([F.lit(0), *[(value < 0).cast("int") * 2**bit for bit, value in enumerate(rest)]])
         vector, covered = components("emb", projections.size), [*along[: projections.size], F.col("diagonal")]

@@ -1,8 +1,8 @@
-"""Summaries of who rates what, and of the state of the raw tables."""
+"""Summaries of who rates what."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.catalog import genre_list
@@ -12,8 +12,6 @@ from matinee.operators.movies import catalog_facts, genre_rows, with_movie_facts
 from matinee.operators.ratings import rating_profile, row_count
 from matinee.operators.skew import lookup
 
-_STAR_SCALE = [halves / 2 for halves in range(1, 11)]
-
 
 def movie_overview(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Ratings, likes, share of all ratings and number of genres of every movie that either table knows."""
@@ -73,61 +71,3 @@ def genre_decade_overview(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
     viewers = per_genre(lookup(ratings.select("user_id", "movie_id"), segments, "movie_id", "inner"))
     return reception.join(viewers.groupBy(*segment).agg(F.count_distinct("user_id").alias("user_count")), segment)
-
-
-def quality_measures(ratings: DataFrame, movies: DataFrame, links: DataFrame) -> DataFrame:
-    """``(table_name, measure, n)``: sizes, nulls, repeats, odd ratings and keys without a match."""
-    per_movie = (
-        _rating_faults(ratings)
-        .join(movies.select("movie_id", _nulls("title", "genres").alias("movie")), "movie_id", "full")
-        .join(links.select("movie_id", _nulls("tmdb_id").alias("link")), "movie_id", "full")
-    )
-    listed, linked, rows = F.col("movie").isNotNull(), F.col("link").isNotNull(), F.col("rows")
-    measures = {
-        "ratings": {
-            "rows": F.sum(rows),
-            "null_rating": F.sum("null_rating"),
-            "null_ts": F.sum("null_ts"),
-            "off_scale": F.sum("off_scale"),
-            "repeated_rows": F.sum(rows - F.col("distinct_rows")),
-            "repeated_pairs": F.sum(rows - F.col("users")),
-            "unknown_movie": F.sum(F.when(~listed, rows)),
-        },
-        "movies": {
-            "rows": F.count_if(listed),
-            "null_title": F.count_if("movie.title"),
-            "null_genres": F.count_if("movie.genres"),
-            "unrated": F.count_if(listed & rows.isNull()),
-            "unlinked": F.count_if(listed & ~linked),
-        },
-        "links": {
-            "rows": F.count_if(linked),
-            "null_tmdb_id": F.count_if("link.tmdb_id"),
-            "unknown_movie": F.count_if(linked & ~listed),
-        },
-    }
-    entries = [
-        F.struct(F.lit(table).alias("table_name"), F.lit(name).alias("measure"), F.coalesce(n, F.lit(0)).alias("n"))
-        for table, counts in measures.items()
-        for name, n in counts.items()
-    ]
-    return per_movie.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
-
-
-def _nulls(*columns: str) -> Column:
-    return F.struct(*[F.isnull(column).alias(column) for column in columns])
-
-
-def _rating_faults(ratings: DataFrame) -> DataFrame:
-    """Fault counts per movie, rolled up from distinct rows through distinct pairs of user and movie."""
-    copies = F.col("count")
-    faults = {
-        "rows": copies,
-        "distinct_rows": F.lit(1),
-        "null_rating": F.when(F.isnull("rating"), copies),
-        "null_ts": F.when(F.isnull("ts"), copies),
-        "off_scale": F.when(~F.col("rating").isin(_STAR_SCALE), copies),
-    }
-    sums = [F.sum(amount).alias(name) for name, amount in faults.items()]
-    distinct_rows = ratings.groupBy(*ratings.columns).count()
-    return distinct_rows.groupBy("movie_id").agg(*sums, F.count_distinct("user_id").alias("users"))

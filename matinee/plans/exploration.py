@@ -9,6 +9,7 @@ from matinee import reporting
 from matinee.functions.labels import CLEAR_LIKE, is_liked
 from matinee.operators import audience
 from matinee.operators.ordering import top_rows
+from matinee.operators.quality import quality_measures
 from matinee.operators.ratings import movie_statistics_as_text, rating_profile
 from matinee.sources.tables import read_table, register_views
 from matinee.workspace import materialize
@@ -29,7 +30,7 @@ def eda_job(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def input_quality_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the rows, nulls, repeats, odd ratings and unmatched keys of ratings, movies and links."""
-    return audience.quality_measures(*[read_table(spark, input_dir, name) for name in _RAW_TABLES])
+    return quality_measures(*[read_table(spark, input_dir, name) for name in _RAW_TABLES])
 
 
 def lowest_liked_ratings(spark: SparkSession, input_dir: str, *, count: int = 10) -> DataFrame:
