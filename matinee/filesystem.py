@@ -33,6 +33,12 @@ def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> st
     return path
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this application made."""
+    system, location = _resolve(spark, path)
+    system.delete(location, True)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

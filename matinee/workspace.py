@@ -1,7 +1,8 @@
 """Scratch space on shared storage.
 
 Intermediate results are written as tables below ``spark.checkpoint.dir`` rather than kept on executors,
-so losing an executor costs only the tasks it was running.
+so losing an executor costs only the tasks it was running. A table lasts until its maker calls ``release``, or
+else until the application ends.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +18,8 @@ from matinee import filesystem
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scratch_tables: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may leave it unset."""
@@ -45,7 +49,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _scratch_tables[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete tables that ``materialize`` returned, once nothing will read them again. Others are left alone."""
+    for table in tables:
+        if path := _scratch_tables.pop(table, None):
+            filesystem.remove(table.sparkSession, path)
 
 
 @functools.lru_cache(maxsize=8)
