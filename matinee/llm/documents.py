@@ -24,3 +24,14 @@ def document_key() -> Column:
 def packed(rows: DataFrame, **beside: Column) -> DataFrame:
     """Each whole row as the struct ``row``, where its names cannot clash with the working columns ``beside`` it."""
     return rows.select(F.struct("*").alias("row"), *[value.alias(name) for name, value in beside.items()])
+
+
+def is_held_out() -> Column:
+    """Whether ``doc_id`` falls in the third of the documents that models are tested on. A null id does not."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``quality`` of the table ``labels`` as ``label``, for the documents that are not held out."""
+    labels = read_corpus_table(spark, folder, "labels")
+    return labels.where(~is_held_out()).select("doc_id", F.col("quality").alias("label"))

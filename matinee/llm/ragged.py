@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 # Working arrays are some tens of times larger than the text they describe. Slices of this size keep them in cache.
 SLICE_BYTES = 1 << 19
@@ -68,9 +69,9 @@ def as_struct(**fields: np.ndarray | pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """Cut a column into runs of values with at most ``size`` entries in all. A larger value stands alone."""
-    bounds = bounds_of(lengths_of(values))
+def slices(values: pa.Array, size: int = SLICE_BYTES, costs: np.ndarray | None = None) -> Iterator[pa.Array]:
+    """Cut a column into runs whose ``costs``, or else lengths, sum to ``size`` at most. A larger value stands alone."""
+    bounds = bounds_of(lengths_of(values) if costs is None else costs)
     start = 0
     while start < len(values):
         stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + size, "right")) - 1)
@@ -78,10 +79,12 @@ def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
         start = stop
 
 
-def map_batches(compute: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], result_type: str, value: Column) -> Column:
+def map_batches(
+    compute: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], result_type: str | pa.DataType, value: Column
+) -> Column:
     """The column that ``compute`` makes from a task's batches of ``value``, one result per row."""
 
-    @F.arrow_udf(result_type)
+    @F.arrow_udf(result_type if isinstance(result_type, str) else from_arrow_type(result_type))
     def function(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return compute(batches)
 
@@ -89,7 +92,7 @@ def map_batches(compute: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], res
     return function.asNondeterministic()(value)
 
 
-def map_texts(compute: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str = "text") -> Column:
+def map_texts(compute: Callable[[pa.Array], pa.Array], result_type: str | pa.DataType, text: Column | str) -> Column:
     """The column that ``compute`` makes from slices of texts of bounded size, with null read as empty."""
 
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

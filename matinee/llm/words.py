@@ -13,8 +13,10 @@ import pyarrow.compute as pc
 
 from matinee.llm.ragged import bounds_of, bytes_of, ranges
 
+SPACES = b" \t\n\v\f\r"
+
 # The increment and the two multipliers of the SplitMix64 generator.
-GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -24,7 +26,7 @@ def byte_class(members: bytes) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
 
 
-_NOT_SPACE = ~byte_class(b" \t\n\v\f\r")
+_NOT_SPACE = ~byte_class(SPACES)
 _ALPHANUMERIC = byte_class(b"0123456789abcdefghijklmnopqrstuvwxyz" + bytes(range(0x80, 0x100)))
 
 
@@ -37,7 +39,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def tagged(hashes: np.ndarray, tags: np.ndarray) -> np.ndarray:
     """The hash of each pair of a hash and a small number."""
-    return mix(hashes + tags.astype(np.uint64) * GOLDEN)
+    return mix(hashes + tags.astype(np.uint64) * _GOLDEN)
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -99,5 +101,5 @@ def grams(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray
     padded = np.append(hashes, np.zeros(size, np.uint64))
     combined = hashes
     for step in range(1, size):
-        combined = combined * GOLDEN + padded[step : step + len(hashes)] * (left > step)
+        combined = combined * _GOLDEN + padded[step : step + len(hashes)] * (left > step)
     return mix(combined), left >= size
