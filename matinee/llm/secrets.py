@@ -1,0 +1,180 @@
+"""Finding credentials, and telling them from examples by who holds them, with Spark's built-in functions alone.
+
+Patterns cannot tell a leaked key from the one in a tutorial, but the corpus can: a real credential stays with its
+owner, while an example is copied by many. Candidates are compared by their SHA-256, so the counts hold no secret.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from matinee.operators.skew import lookup
+from matinee.workspace import materialize, release
+
+REDACTED = "[REDACTED]"
+
+_PLACEHOLDER = r"(?i)example|placeholder|change_?me|dummy|^your|^(.)\1*+$"
+
+
+def _looks_random(value: Column) -> Column:
+    """Whether capitals, small letters and digits all occur and take turns more often than they do in a name."""
+    turns = F.regexp_count(value, F.lit("[A-Z]+|[a-z]+|[0-9]+"))
+    return value.rlike("[A-Z]") & value.rlike("[a-z]") & value.rlike("[0-9]") & (turns >= 0.4 * F.length(value))
+
+
+@dataclass(frozen=True)
+class Kind:
+    """The leftmost, non-overlapping matches of ``pattern`` whose value is ``plausible``.
+
+    The value is the pattern's ``group``, which ends where the match ends. A ``weak`` kind says so little by its
+    form that it is reported only where the corpus shows it to be a credential.
+    """
+
+    name: str
+    pattern: str
+    group: int = 0
+    plausible: Callable[[Column], Column] = F.isnotnull
+    weak: bool = False
+
+
+KINDS = (
+    Kind(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        plausible=lambda value: F.length(value) >= 6,
+    ),
+    Kind("access", "AKIA[A-Z0-9]{16,}"),
+    Kind("hex", "[0-9a-f]{24,}"),
+    Kind("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----([A-Za-z0-9+/=\s]{32,}+)(?=-----END)", group=1),
+    Kind("url_password", r"://[^\s:/@]++:([^\s/@]{6,}+)(?=@)", group=1),
+    Kind("opaque", "[A-Za-z0-9_-]{24,}", plausible=_looks_random, weak=True),
+)
+
+
+@dataclass(frozen=True)
+class SecretScanner:
+    """Scans the ``text`` of documents that name their ``repository`` and its ``owner`` in the columns so called.
+
+    Each candidate gets one of four verdicts. It is an ``example`` if it stands in at least ``example_repositories``
+    repositories of at least ``example_owners`` owners, and otherwise a ``placeholder`` if it reads like one. The
+    rest are credentials: ``shared`` among a few owners, or ``live`` with one.
+
+    A null or empty text has no candidates. A null owner adds no owner, and an owner's null repositories count as
+    one. Every row is scanned on its own, and repeating it changes no count. Other columns play no part, and no
+    rows give no rows.
+    """
+
+    repository: str = "doc_id"
+    owner: str = "source"
+    example_owners: int = 3
+    example_repositories: int = 5
+
+    def scan(self, docs: DataFrame) -> DataFrame:
+        """For every row ``doc_id`` and its ``secrets``, by start and then in the order of ``KINDS``.
+
+        A secret has the ``start`` and ``end`` of its match and the ``value_start`` (code points from 0, the end
+        exclusive), its ``kind``, ``value_sha256``, ``n_repositories``, ``n_owners`` and ``verdict``.
+        """
+        return self._with_secrets(docs, F.struct("doc_id")).select("row.doc_id", "secrets")
+
+    def redact(self, docs: DataFrame) -> DataFrame:
+        """The same rows, with the value of each credential in ``text`` replaced by ``REDACTED``. Null stays null."""
+        found = self._with_secrets(docs, F.struct("*"))
+        text = _without(F.col("row.text"), F.filter("secrets", lambda secret: is_credential(secret["verdict"])))
+        return found.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+
+    def _with_secrets(self, docs: DataFrame, row: Column) -> DataFrame:
+        """Each document's ``row`` and ``secrets``. The texts are searched once; only those with a match are joined."""
+        held = docs.select(row.alias("row"), docs[self.repository], docs[self.owner], "text")
+        matched = materialize(_match(held.toDF("row", "repository", "owner", "text")))
+        suspects = matched.where("size(matches) > 0")
+        candidates = materialize(_locate(suspects))
+        ownership = materialize(
+            candidates.groupBy("value_sha256").agg(
+                F.count_distinct(F.struct("owner", "repository")).alias("n_repositories"),
+                F.count_distinct("owner").alias("n_owners"),
+            )
+        )
+        listed = materialize(self._judge(lookup(candidates, ownership, "value_sha256")))
+        release(candidates, ownership)
+        unsuspected = matched.where("size(matches) = 0").select("row")
+        rows = suspects.join(listed, "document", "left").select("row", "secrets").unionByName(unsuspected, True)
+        return rows.withColumn("secrets", F.coalesce("secrets", F.array()))
+
+    def _judge(self, candidates: DataFrame) -> DataFrame:
+        owners, repositories = F.col("n_owners"), F.col("n_repositories")
+        verdict = (
+            F.when((owners >= self.example_owners) & (repositories >= self.example_repositories), "example")
+            .when(F.col("placeholder"), "placeholder")
+            .when(owners > 1, "shared")
+            .otherwise("live")
+        )
+        secret = F.struct(
+            *["start", "end", "value_start", F.get(F.lit([kind.name for kind in KINDS]), "kind").alias("kind")],
+            *["value_sha256", "n_repositories", "n_owners", verdict.alias("verdict")],
+        )
+        reported = candidates.where(~F.get(F.lit([kind.weak for kind in KINDS]), "kind") | is_credential(verdict))
+        in_order = F.sort_array(F.collect_list(F.struct("start", "kind", secret.alias("secret"))))
+        return reported.groupBy("document").agg(in_order["secret"].alias("secrets"))
+
+
+def is_credential(verdict: Column) -> Column:
+    """Whether a verdict means that the secret may be real."""
+    return verdict.isin("live", "shared")
+
+
+def _match(held: DataFrame) -> DataFrame:
+    """Replace ``text`` by the ``matches`` of all kinds, each with the ``stride`` from the end of the one before."""
+    found = {kind.name: F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(kind.pattern), 0) for kind in KINDS}
+
+    def described(number: int, kind: Kind) -> Column:
+        values = F.regexp_extract_all("text", F.lit(kind.pattern), kind.group) if kind.group else F.col(kind.name)
+        gaps = F.slice(F.split("text", kind.pattern), 1, F.size(kind.name))
+        parts = F.arrays_zip(F.col(kind.name).alias("match"), values.alias("value"), gaps.alias("gap"))
+        matches = F.transform(
+            parts,
+            lambda part, place: F.struct(
+                F.lit(number).alias("kind"),
+                place.alias("place"),
+                (F.length(part["gap"]) + F.length(part["match"])).alias("stride"),
+                F.length(part["match"]).alias("length"),
+                F.length(part["value"]).alias("value_length"),
+                F.sha2(part["value"], 256).alias("value_sha256"),
+                kind.plausible(part["value"]).alias("plausible"),
+                part["value"].rlike(_PLACEHOLDER).alias("placeholder"),
+            ),
+        )
+        return F.when(F.size(kind.name) > 0, matches).otherwise(F.array())
+
+    matches = F.concat(*[described(number, kind) for number, kind in enumerate(KINDS)])
+    numbered = held.withColumns({**found, "document": F.monotonically_increasing_id()})
+    return numbered.select("document", "row", "repository", "owner", matches.alias("matches"))
+
+
+def _locate(suspects: DataFrame) -> DataFrame:
+    """A row for each plausible match. Its end is the sum of the strides so far, those of implausible ones too."""
+    matches = suspects.select("document", "repository", "owner", F.inline("matches"))
+    ended = matches.withColumn("end", F.sum("stride").over(Window.partitionBy("document", "kind").orderBy("place")))
+    return ended.where("plausible").select(
+        *["document", "repository", "owner", "kind", "value_sha256", "placeholder", "end"],
+        (F.col("end") - F.col("length")).alias("start"),
+        (F.col("end") - F.col("value_length")).alias("value_start"),
+    )
+
+
+def _without(text: Column, secrets: Column) -> Column:
+    """``text`` with one marker for each stretch that the values of the secrets cover."""
+    values = F.sort_array(F.transform(secrets, lambda secret: F.array(secret["value_start"], secret["end"])))
+
+    def skip(done: Column, value: Column) -> Column:
+        extended = F.concat(done["text"], F.substr(text, done["end"] + 1, value[0] - done["end"]), F.lit(REDACTED))
+        written = F.when(value[0] < done["end"], done["text"]).otherwise(extended)
+        return F.struct(written.alias("text"), F.greatest(done["end"], value[1]).alias("end"))
+
+    nothing = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("end"))
+    return F.aggregate(values, nothing, skip, lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)))
