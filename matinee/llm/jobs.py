@@ -1,13 +1,136 @@
-"""The corpus operators as jobs over a folder of tables."""
+"""The corpus operators as jobs over a folder of tables, each with a compact report as its result."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from matinee.filesystem import child
+from matinee.llm.bpe import Tokenizer
+from matinee.llm.chat import ChatTemplate, read_back
+from matinee.llm.decontamination import Decontaminator
 from matinee.llm.dedup import Similarity, group_near_duplicates
-from matinee.llm.documents import read_corpus_table
+from matinee.llm.documents import is_held_out, read_corpus_table, training_labels
+from matinee.llm.extraction import extract_main_text
+from matinee.llm.licenses import LicenseScanner
+from matinee.llm.quality.classifier import QualityClassifier
+from matinee.llm.quality.rules import QualityRules
+from matinee.llm.secrets import SecretScanner, is_credential
+from matinee.llm.warc import parse_records, resolve_revisits
+from matinee.sources.tables import write_table
+from matinee.workspace import output_folder
 
+# A license that is merely named is weaker evidence than any verified notice.
+_SCORE_OF_A_NAME = 0.5
+_BASE_SECRET_KINDS = ("assign", "access", "hex")
 
-def near_duplicate_groups(spark: SparkSession, input_dir: str, *, shingle_words: int = 5, percent: int = 75) -> DataFrame:
+
+def restored_revisits(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Restore the responses that the "not modified" records of the table ``warc_records`` stand for."""
+    return resolve_revisits(parse_records(read_corpus_table(spark, input_dir, "warc_records")))
+
+
+def page_main_texts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Extract the article of every page, with the template deduced from the other pages of its host."""
+    extracted = extract_main_text(read_corpus_table(spark, input_dir, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_duplicate_groups(
+    spark: SparkSession, input_dir: str, *, shingle_words: int = 5, percent: int = 75
+) -> DataFrame:
     """Group the near duplicates among the documents and mark the one of each group to keep."""
     return group_near_duplicates(read_corpus_table(spark, input_dir, "documents"), Similarity(shingle_words, percent))
+
+
+def quality_rule_verdicts(spark: SparkSession, input_dir: str, *, spreads: float = 3.0) -> DataFrame:
+    """Judge each document by the base rules and by the limits of its own language and source."""
+    judged = QualityRules(spreads=spreads).judge(read_corpus_table(spark, input_dir, "documents"))
+    return judged.select(
+        *["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"],
+        F.array_join("outlying", ",").alias("outlying"),
+    )
+
+
+def quality_scores(spark: SparkSession, input_dir: str, *, most_labels: int = 100_000) -> DataFrame:
+    """Learn quality from two thirds of the labels and score every document, marking those held out."""
+    docs = read_corpus_table(spark, input_dir, "documents")
+    classifier = QualityClassifier.fit(docs, training_labels(spark, input_dir), most_labels=most_labels)
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), classifier.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def benchmark_contamination(
+    spark: SparkSession, input_dir: str, *, shortest_tile: int = 4, least_coverage: float = 0.5
+) -> DataFrame:
+    """Tell for each document whether a benchmark item has leaked into it, in whatever order."""
+    decontaminator = Decontaminator(read_corpus_table(spark, input_dir, "benchmark"), shortest_tile, least_coverage)
+    return decontaminator.report(read_corpus_table(spark, input_dir, "documents"))
+
+
+def license_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the licenses of each document.
+
+    The base columns describe the places where a license is named. ``labels`` adds those of verified notices, and
+    ``score`` is the similarity of the best notice, 0.5 for a bare name, or 0.
+    """
+    scanned = LicenseScanner().scan(read_corpus_table(spark, input_dir, "documents"))
+    scores = F.transform("spans", lambda span: F.when(span["is_name"], _SCORE_OF_A_NAME).otherwise(span["similarity"]))
+    return scanned.withColumn("names", F.filter("spans", lambda span: span["is_name"])).select(
+        "doc_id",
+        "n_words",
+        F.size("names").cast("long").alias("n_base"),
+        F.array_min("names.first_word").cast("long").alias("first_word"),
+        F.array_max("names.first_word").cast("long").alias("last_word"),
+        _listed("names.label").alias("base_labels"),
+        _listed("spans.label").alias("labels"),
+        F.coalesce(F.array_max(scores), F.lit(0.0)).alias("score"),
+    )
+
+
+def secret_report(
+    spark: SparkSession, input_dir: str, *, repository: str = "doc_id", owner: str = "source"
+) -> DataFrame:
+    """List where each document holds secrets, and how many are credentials or widely copied examples.
+
+    Spans are written as ``kind:start:end``. The base columns describe assignments, access keys and hex strings.
+    """
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    def written(secrets: Column) -> Column:
+        spans = F.transform(secrets, lambda secret: F.concat_ws(":", secret["kind"], secret["start"], secret["end"]))
+        return F.array_join(spans, ",")
+
+    scanned = SecretScanner(repository, owner).scan(read_corpus_table(spark, input_dir, "documents"))
+    return scanned.select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in _BASE_SECRET_KINDS],
+        F.sha2(written(of_kinds(*_BASE_SECRET_KINDS)), 256).alias("base_sha256"),
+        written(F.col("secrets")).alias("spans"),
+        F.size(F.filter("secrets.verdict", is_credential)).cast("long").alias("n_credentials"),
+        F.size(F.filter("secrets.verdict", lambda verdict: verdict == "example")).cast("long").alias("n_examples"),
+    )
+
+
+def token_digests(spark: SparkSession, input_dir: str, *, ranks_file: str | None = None) -> DataFrame:
+    """Encode and decode every document, and give its token count and the digests of its ids and decoded bytes."""
+    docs = read_corpus_table(spark, input_dir, "documents")
+    return docs.select("doc_id", Tokenizer.load(ranks_file).round_trip("text").alias("tokens")).select(
+        "doc_id",
+        F.size("tokens.ids").cast("long").alias("n_tokens"),
+        F.sha2("tokens.packed", 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def formatted_conversations(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the conversations as training text with a loss mask, and give digests of what reads back from it."""
+    template = ChatTemplate()
+    formatted = template.format(read_corpus_table(spark, input_dir, "conversations"))
+    return read_back(write_table(formatted, child(output_folder(spark, output_dir), "formatted.parquet")), template)
+
+
+def _listed(labels: str) -> Column:
+    return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
