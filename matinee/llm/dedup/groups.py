@@ -9,6 +9,7 @@ from matinee.llm.dedup.candidates import follow_leaders, possible_links, unsettl
 from matinee.llm.dedup.components import connected_components, with_component
 from matinee.llm.dedup.signatures import Similarity
 from matinee.llm.documents import document_key, packed
+from matinee.llm.prefilter import probably_among
 from matinee.operators.skew import lookup
 from matinee.workspace import materialize, release
 
@@ -55,7 +56,8 @@ def _with_keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
     followers = follow_leaders(sets)
     compared = followers.select(F.explode(F.array("node", "leader")).alias("node")).distinct()
     wanted = materialize(sets.select("node", "key").join(compared, "node"))
-    fetched = lookup(texts, wanted, "key", "inner", keys_like=sketches).dropDuplicates(["key"])
+    likely = probably_among(texts, wanted, "key")
+    fetched = lookup(likely, wanted, "key", "inner", keys_like=sketches).dropDuplicates(["key"])
     shingles = materialize(fetched.select("node", similarity.shingles("text").alias("shingles")))
     components = _link(followers, shingles, similarity.percent)
 
