@@ -32,6 +32,8 @@ from matinee.plans import (
 from matinee.session import build_session
 from matinee.sources.tables import write_table
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 _JOB_MODULES = (
     ingest,
     exploration,
@@ -48,21 +50,26 @@ _JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """All jobs by name."""
+def jobs() -> Jobs:
+    """All jobs of the recommender by name."""
+    return jobs_of(*_JOB_MODULES)
+
+
+def jobs_of(*modules: types.ModuleType) -> Jobs:
+    """The public functions of the modules by name."""
     return {
         name: member
-        for module in _JOB_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(program: str, purpose: str, offered: Jobs) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="matinee", description="Data jobs of a movie recommender.")
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         _add_arguments(commands.add_parser(name, help=summary, description=description), job)
@@ -70,10 +77,15 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and store its result or print the first rows of it."""
-    options = vars(build_parser().parse_args(arguments))
+    """Run one job of the recommender."""
+    run("matinee", "Data jobs of a movie recommender.", jobs(), arguments)
+
+
+def run(program: str, purpose: str, offered: Jobs, arguments: Sequence[str] | None) -> None:
+    """Run the job that the arguments name, and store its result or print the first rows of it."""
+    options = vars(build_parser(program, purpose, offered).parse_args(arguments))
     name, result_dir = options.pop("job"), options.pop("result_dir")
-    result = jobs()[name](build_session(f"matinee {name}"), **options)
+    result = offered[name](build_session(f"{program} {name}"), **options)
     if result_dir:
         write_table(result, child(result_dir, f"{name}.parquet"))
     else:
