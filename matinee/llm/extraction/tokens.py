@@ -97,7 +97,8 @@ class Page:
     def __init__(self, markup: str):
         self.elements = [Element(ROOT, None, "html", "html")]
         self.tokens, self.blocks = [ROOT], []
-        self._open, self._pieces, self._linked, self._in_link = [self.elements[0]], [], 0, False
+        self._open, self._interrupted = [self.elements[0]], {}
+        self._pieces, self._linked, self._in_link = [], 0, False
 
         parts = _MARKUP.split(markup)
         self._pieces.append(parts[0])
@@ -107,21 +108,21 @@ class Page:
             if text:
                 self._pieces.append(text)
                 self._linked += self._in_link and len(text.strip())
-        self._end_block()
         self._close_down_to(0)
         self._settle_furniture()
 
     def _read_tag(self, tag: str, is_end: bool, attributes: str) -> None:
-        if tag in _BLOCKS or tag in _FURNITURE_TAGS:
+        if tag in _BLOCKS:
             self._end_block()
-            if not is_end:
-                self._start(tag, attributes)
-                return
-            self._in_link = False
-            for depth in range(len(self._open) - 1, 0, -1):
-                if self._open[depth].tag == tag:
-                    self._close_down_to(depth)
-                    break
+        if is_end and (tag in _BLOCKS or tag in _FURNITURE_TAGS):
+            self._end(tag)
+        elif tag in _BLOCKS:
+            self._start(tag, attributes)
+        elif tag in _FURNITURE_TAGS and not attributes.endswith("/"):
+            # A button or an icon only interrupts the text around it.
+            around, self._pieces, self._linked = (self._pieces, self._linked), [], 0
+            self._start(tag, attributes)
+            self._interrupted[self._open[-1]] = around
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
         elif tag == "br":
@@ -132,8 +133,6 @@ class Page:
     def _start(self, tag: str, attributes: str) -> None:
         while self._open[-1].tag == "p" and tag in _BLOCKS or self._open[-1].tag in _IMPLIED_ENDS.get(tag, ()):
             self._close_down_to(len(self._open) - 1)
-        if tag not in _BLOCKS and attributes.endswith("/"):
-            return
         # As in a browser, elements beyond a depth become siblings.
         self._close_down_to(_DEEPEST)
         parent = self._open[-1]
@@ -151,9 +150,19 @@ class Page:
         self.tokens.append(element.path)
         self._open.append(element)
 
+    def _end(self, tag: str) -> None:
+        self._in_link = False
+        for depth in range(len(self._open) - 1, 0, -1):
+            if self._open[depth].tag == tag:
+                self._close_down_to(depth)
+                break
+
     def _close_down_to(self, depth: int) -> None:
         while len(self._open) > depth:
-            self.tokens.append(self._open.pop().path + 1)
+            self._end_block()
+            element = self._open.pop()
+            self.tokens.append(element.path + 1)
+            self._pieces, self._linked = self._interrupted.pop(element, ([], 0))
 
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(map(html.unescape, self._pieces)).split())):

@@ -22,8 +22,8 @@ _PLACEHOLDER = r"(?i)example|placeholder|change_?me|dummy|^your|^(.)\1*+$"
 
 def _looks_random(value: Column) -> Column:
     """Whether capitals, small letters and digits all occur and take turns more often than they do in a name."""
-    turns = F.regexp_count(value, F.lit("[A-Z]+|[a-z]+|[0-9]+"))
-    return value.rlike("[A-Z]") & value.rlike("[a-z]") & value.rlike("[0-9]") & (turns >= 0.4 * F.length(value))
+    turns = F.regexp_count(value, F.lit("[A-Z]?[a-z]+|[A-Z]+|[0-9]+"))
+    return value.rlike("[A-Z]") & value.rlike("[a-z]") & value.rlike("[0-9]") & (3 * turns >= F.length(value))
 
 
 @dataclass(frozen=True)
