@@ -25,10 +25,11 @@ def text_counts(text: Column | str) -> Column:
     ``n_lines`` counts the lines with a word, and ``n_dup_lines`` those of them that equal an earlier one.
     ``n_repeat_words`` counts the words within any three-word window that occurs more than once.
     """
-    return map_texts(_count, "struct<" + ", ".join(f"{name}: long" for name in COUNTS) + ">", text)
+    return map_texts(count_texts, "struct<" + ", ".join(f"{name}: long" for name in COUNTS) + ">", text)
 
 
-def _count(texts: pa.Array) -> pa.Array:
+def count_texts(texts: pa.Array) -> pa.Array:
+    """The counts of a slice of texts."""
     data, bounds = bytes_of(texts)
     words = Words.between_spaces(texts)
     lines, distinct_lines = _count_lines(words, bounds)
