@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,6 +19,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def entries(spark: SparkSession, path: str) -> list[str]:
+    """The paths of all that a folder holds, sorted, or that of a file itself."""
+    system, location = _resolve(spark, path)
+    return sorted(status.getPath().toString() for status in system.listStatus(location))
+
+
+def literal(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     system, location = _resolve(spark, pattern)

@@ -22,6 +22,8 @@ from matinee.workspace import materialize, output_folder
 
 STORED, DELIVERED = "stored", "delivered"
 
+_PAIR = ["user_id", "movie_id"]
+
 
 def ratings_csv_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read delivered ratings into ``accepted/ratings.parquet``, and set bad lines aside under ``rejected``."""
@@ -51,8 +53,12 @@ def samples_csv_round_trip(
     output = output_folder(spark, output_dir)
 
     def through_csv(table: str, subset: str, header: bool) -> DataFrame:
-        write_csv(read_table(spark, input_dir, table), child(output, subset), header=header, files=files)
-        return read_csv(spark, child(output, subset), schemas.SAMPLES, header=header, line_breaks=True)
+        samples = read_table(spark, input_dir, table)
+        write_csv(samples, child(output, subset), header=header, files=files)
+        # Files can be split among tasks only if no field holds a line break.
+        texts = F.concat_ws("", *[name for name, kind in samples.dtypes if kind == "string"])
+        line_breaks = samples.where(texts.rlike(r"[\r\n]")).count() > 0
+        return read_csv(spark, child(output, subset), schemas.SAMPLES, header=header, line_breaks=line_breaks)
 
     return stack_subsets(through_csv("training_samples", TRAIN, True), through_csv("test_samples", TEST, False))
 
@@ -94,16 +100,22 @@ def ratings_delivery_merge(
 ) -> DataFrame:
     """Merge delivered and stored ratings into ``merged_ratings``, keeping each user's latest per movie.
 
-    At equal times a delivered rating beats a stored one, and then the higher rating wins. What earlier runs
-    merged into the same folder takes part too, so deliveries add up and repeating one changes nothing.
+    At equal times a delivered rating beats a stored one, and then the higher rating wins. The table starts out as
+    ``ratings``. Later runs rank only the pairs that are delivered, so deliveries add up and repeating one changes
+    nothing.
     """
     stored = read_table(spark, input_dir, "ratings").withColumn("source", F.lit(STORED))
     path = child(output_folder(spark, output_dir), "merged_ratings")
     table = SnapshotTable(spark, path, stored.schema)
     delivered = LAYOUTS["ratings"].good_rows(read_delivery(spark, delivery_dir or input_dir, "ratings")).drop("line_id")
-    candidates = stored.unionByName(table.read()).unionByName(delivered.withColumn("source", F.lit(DELIVERED)))
+    contested, untouched = stored, table.read()
+    if table.current_folders():
+        delivered = materialize(delivered)
+        pairs = materialize(delivered.select(*_PAIR).distinct())
+        contested, untouched = (table.read().join(pairs, _PAIR, how) for how in ("semi", "anti"))
+    candidates = contested.unionByName(delivered.withColumn("source", F.lit(DELIVERED)))
     precedence = [F.desc("ts"), (F.col("source") == DELIVERED).desc(), F.desc("rating")]
-    table.replace(top_rows_per_key(candidates, ["user_id", "movie_id"], precedence, 1))
+    table.replace(top_rows_per_key(candidates, _PAIR, precedence, 1).drop("place").unionByName(untouched))
     return table.read()
 
 

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import csv
+import functools
+import itertools
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from matinee.operators.skew import lookup
 from matinee.schemas import SAMPLES
 from matinee.workspace import materialize
 
@@ -22,6 +26,7 @@ _SAMPLE_ALIASES = {
     "user_rating_cnt": "user_rating_count",
 }
 _BAD_LINE = "_bad_line"
+_MOST_HEADERS = 32
 
 
 def read_csv(
@@ -33,13 +38,27 @@ def read_csv(
     mode: str = "FAILFAST",
     line_breaks: bool = False,
 ) -> DataFrame:
-    """Read CSV whose columns are in the order of ``schema``. Empty fields are null.
+    """Read CSV under ``schema``, by the names in the header or, without one, by position. Empty fields are null.
 
+    All files must have the same header, and it must name every column; it is an error otherwise.
     By default a malformed line is an error, so that rows never go missing unnoticed. ``line_breaks`` allows
     them inside quoted fields, at the price that each file is read by a single task.
     """
     multi_line = {"multiLine": "true", "lineSep": "\n"} if line_breaks else {}
-    return spark.read.options(**DIALECT, **multi_line).csv(path, schema=schema, header=header, mode=mode)
+    stored = stored_schema(spark, path, schema) if header else schema
+    reader = spark.read.options(**DIALECT, **multi_line)
+    return reader.csv(path, schema=stored, header=header, mode=mode).select(*schema.names)
+
+
+def stored_schema(spark: SparkSession, path: str, schema: StructType) -> StructType:
+    """``schema`` in the order of the files' header, with any further columns as text."""
+    layouts = {tuple(_column_names(header)): file for header, file in _distinct(_headers(_lines(spark, path))).items()}
+    if len(layouts) > 1:
+        raise ValueError(f"these files have different headers: {sorted(layouts.values())}")
+    names = next(iter(layouts), schema.names)
+    if missing := [name for name in schema.names if name not in names]:
+        raise ValueError(f"the header of {path} lacks the columns {missing}")
+    return _typed(names, schema)
 
 
 def write_csv(rows: DataFrame, path: str, *, header: bool = True, files: int | None = None) -> None:
@@ -61,29 +80,62 @@ def as_samples(rows: DataFrame) -> DataFrame:
     return named.withColumns(lacking).select(*[F.col(field.name).cast(field.dataType) for field in SAMPLES])
 
 
-def read_samples_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read click samples from CSV files with a header, matching columns by name and skipping bad lines.
+def read_samples_csv(spark: SparkSession, path: str, *, labelled: bool = True) -> DataFrame:
+    """Read click samples from CSV files, matching columns by each file's own header and skipping bad lines.
 
-    A line is bad if it does not fit the header and the declared types, or its label is not 0 or 1. Missing
-    ids and labels count as 0. Files without a ``sample_id`` get one that increases along each file.
+    A line is bad if it does not fit the header and the declared types, or its label is not 0 or 1. Empty ids and
+    labels count as 0. Unless ``labelled``, the label column may be absent. Files without a ``sample_id`` get one
+    that increases along each file.
     """
-    lines = spark.read.text(path)
-    header = lines.first()
-    if header is None:
+    lines = _lines(spark, path)
+    of_files = materialize(_headers(lines))
+    headers = _distinct(of_files)
+    if not headers:
         return spark.createDataFrame([], SAMPLES)
-    names = [sample_column_name(name) for name in next(csv.reader([header.value]))]
-    if "label" not in names:
-        raise ValueError(f"the first line of {path} is not a header with a label column")
 
-    types = {field.name: field.dataType for field in SAMPLES}
-    schema = StructType([StructField(name, types.get(name, StringType())) for name in [*names, _BAD_LINE]])
+    def samples_under(header: str, file: str) -> DataFrame:
+        names = _column_names(header)
+        if "label" not in names and (labelled or "movie_id" not in names):
+            raise ValueError(f"the first line of {file} is not a header with a label column")
+        files = of_files.where(F.col("header") == header)
+        return _parsed_samples(lines if len(headers) == 1 else lookup(lines, files, "file", "semi"), names)
+
+    samples = functools.reduce(DataFrame.union, itertools.starmap(samples_under, headers.items()))
+    return materialize(samples.withColumn("sample_id", F.coalesce("sample_id", F.monotonically_increasing_id() + 1)))
+
+
+def _parsed_samples(lines: DataFrame, names: list[str]) -> DataFrame:
+    schema = _typed([*names, _BAD_LINE], SAMPLES)
     record = F.from_csv("value", schema.toDDL(), {**DIALECT, "columnNameOfCorruptRecord": _BAD_LINE})
     # The generator keeps Spark from parsing each line again for every condition of the filter.
-    good = (
-        lines.where(F.col("value") != "")
-        .select(F.inline(F.array(record)))
-        .where(F.col(_BAD_LINE).isNull() & F.coalesce("label", F.lit(0)).isin(0, 1))
-    )
-    if "sample_id" not in names:
-        good = good.withColumn("sample_id", F.monotonically_increasing_id() + 1)
-    return materialize(as_samples(good).fillna(0, ["movie_id", "user_id", "label"]))
+    good = lines.select(F.inline(F.array(record))).where(F.col(_BAD_LINE).isNull())
+    filled = as_samples(good.fillna(0, ["label"]) if "label" in names else good).fillna(0, ["movie_id", "user_id"])
+    return filled.where("label IS NULL OR label IN (0, 1)")
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    file, offset = F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("offset")
+    return spark.read.text(path).select("value", file, offset).where("value != ''")
+
+
+def _headers(lines: DataFrame) -> DataFrame:
+    """The ``header`` of each ``file``."""
+    heads = lines.where("offset = 0").withColumn("serial", F.monotonically_increasing_id())
+    return heads.groupBy("file").agg(F.min_by("value", "serial").alias("header"))
+
+
+def _distinct(headers: DataFrame) -> dict[str, str]:
+    """Each header, with one of the files that have it."""
+    found = dict(headers.groupBy("header").agg(F.min("file")).orderBy("header").take(_MOST_HEADERS + 1))
+    if len(found) > _MOST_HEADERS:
+        raise ValueError(f"files such as {min(found.values())} begin in too many different ways to have headers")
+    return found
+
+
+def _column_names(header: str) -> list[str]:
+    return [sample_column_name(name.strip()) for name in next(csv.reader([header]))]
+
+
+def _typed(names: Sequence[str], schema: StructType) -> StructType:
+    types = {field.name: field.dataType for field in schema}
+    return StructType([StructField(name, types.get(name, StringType())) for name in names])

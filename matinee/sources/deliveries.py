@@ -11,33 +11,45 @@ from matinee.operators.skew import lookup
 from matinee.sources.tables import read_table
 from matinee.workspace import materialize
 
+FEEDS = ("ratings", "movies", "links", "samples", "vectors")
+
 
 def read_delivery(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    """The lines of one feed.
+    """The lines of one feed, from the folder's ``file_lines`` table or else from its files and subfolders.
 
-    They come from the first of these that the folder has: a ``file_lines`` table, a subfolder named after the
-    feed, CSV or text files whose names start with the feed's, or any files at all.
+    An entry whose name starts with that of a feed belongs to that feed. The others are read as well, unless the
+    folder serves another feed too: then they are named in an error, as it is unclear whose they are. Parquet
+    tables and hidden entries are not deliveries.
     """
     if filesystem.exists(spark, filesystem.child(folder, "file_lines.parquet")):
         lines = read_table(spark, folder, "file_lines").where(F.col("feed") == feed)
         return lines.withColumn("line_no", F.col("line_no").cast("long")).drop("feed")
-    for pattern in (filesystem.child(folder, feed), filesystem.child(folder, feed + "*.{csv,txt}*")):
-        if filesystem.matching(spark, pattern):
-            return read_numbered_lines(spark, pattern)
-    return read_numbered_lines(spark, str(folder))
+    names = {path: path.rpartition("/")[2].lower() for path in filesystem.entries(spark, folder)}
+    feeds = {
+        path: next(filter(name.startswith, FEEDS), None)
+        for path, name in names.items()
+        if not name.startswith(("_", ".")) and not name.endswith(".parquet")
+    }
+    unclear = [path for path, owner in feeds.items() if owner is None]
+    if unclear and set(feeds.values()) - {feed, None}:
+        raise ValueError(f"{folder} holds other feeds than {feed}, so these must be named after theirs: {unclear}")
+    paths = [path for path, owner in feeds.items() if owner in (feed, None)]
+    if not paths:
+        raise FileNotFoundError(f"{folder} holds no delivery of {feed}, only {sorted(names.values())}")
+    return read_numbered_lines(spark, list(map(filesystem.literal, paths)))
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read text files with ``line_no`` counting within each file and ``line_id`` across files by name.
 
     Large files are still read in parallel: lines are counted per split, and only the counts are ordered.
     """
     split = ["_path", "_offset"]
     lines = materialize(
-        spark.read.text(path).select(
+        spark.read.text(paths, recursiveFileLookup=True).select(
             F.col("_metadata.file_path").alias("_path"),
             F.col("_metadata.file_block_start").alias("_offset"),
-            F.col("_metadata.file_name").alias("file_name"),
+            F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
             F.monotonically_increasing_id().alias("_serial"),
             F.col("value").alias("line"),
         )

@@ -35,7 +35,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
         return spark.read.schema(schema).parquet(path)
     if suffix == "txt":
         return materialize(read_vectors(spark, path, schema.names[0]).drop("line"))
-    return read_samples_csv(spark, path) if schema == SAMPLES else materialize(read_csv(spark, path, schema))
+    if schema == SAMPLES:
+        return read_samples_csv(spark, path, labelled=name == "training_samples")
+    return materialize(read_csv(spark, path, schema))
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

@@ -7,22 +7,25 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.schemas import TABLES
-from matinee.sources.csv_files import DIALECT
+from matinee.sources.csv_files import DIALECT, stored_schema
 from matinee.sources.tables import locate_table
 
 _SOCKET_PREFIX = "socket://"
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow a table as a stream under its declared schema. Files added to its folder arrive as new rows."""
+    """Follow a table as a stream under its declared schema. Files added to its folder arrive as new rows.
+
+    CSV files that arrive later must have their columns in the order of those present at the start.
+    """
     path, file_format = locate_table(spark, folder, name)
     reader = spark.readStream.format(file_format).schema(TABLES[name])
     if file_format == "csv":
-        reader.options(**DIALECT, header=True, mode="FAILFAST")
+        reader.schema(stored_schema(spark, path, TABLES[name])).options(**DIALECT, header=True, mode="FAILFAST")
     if files_per_batch:
         reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the path of a single file, but takes a pattern that matches a file or a folder.
-    return reader.load(f"{path[:-1]}[{path[-1]}]")
+    return reader.load(f"{path[:-1]}[{path[-1]}]").select(*TABLES[name].names)
 
 
 def is_socket(source: str) -> bool:
