@@ -6,8 +6,9 @@ side is an aggregate on the join key, which is the usual shape here, so hot keys
 
 from __future__ import annotations
 
+import contextlib
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -47,10 +48,15 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     return {key: count / sampled for key, count in counts.items() if count * most_keys >= sampled}
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether Spark's size estimate of ``rows`` is within the ``broadcast_limit``."""
     size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return size <= broadcast_limit(rows.sparkSession)
 
 
 def measured(rows: DataFrame) -> DataFrame:
@@ -69,20 +75,42 @@ def lookup(
     how: str = "left",
     *,
     keys_like: DataFrame | None = None,
+    counted: str | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a ``dimension`` with one row per key: broadcast if it is small, else salted.
 
-    ``keys_like`` is a table that is cheaper to scan than ``facts`` and has the same hot keys.
+    ``keys_like`` is a table that is cheaper to scan than ``facts`` and has the same hot keys. No scan is needed if
+    the dimension's column ``counted`` has each key's number of facts.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dimension):
         joined = facts.join(F.broadcast(dimension), keys, how)
+    elif counted:
+        joined = salted_join(facts, dimension, keys, _hot_by_count(dimension, keys, counted), how)
     else:
         hot = hot_keys(facts if keys_like is None else keys_like, keys)
         joined = salted_join(facts, dimension, keys, hot, how)
     return joined.select(*dict.fromkeys(facts.columns + joined.columns))
 
 
+@contextlib.contextmanager
+def stream_lookup(stream: DataFrame, dimension: DataFrame, key: str, keys_like: DataFrame) -> Iterator[DataFrame]:
+    """The inner ``lookup`` for a stream that runs within the block. ``keys_like`` is a stored sample of it.
+
+    A large dimension is partitioned and sorted once and then cached, so that a batch shuffles only its own rows.
+    """
+    if fits_broadcast(dimension):
+        yield stream.join(F.broadcast(dimension), key)
+        return
+    spread, copied, keys = _salted(stream, dimension, [key], hot_keys(keys_like, [key]))
+    prepared = copied.repartition(shuffle_partitions(stream.sparkSession), *keys).sortWithinPartitions(*keys).persist()
+    try:
+        prepared.count()
+        yield spread.join(prepared, keys).drop("_salt")
+    finally:
+        prepared.unpersist()
+
+
 def salted_join(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], hot: Mapping[int, float], how: str
 ) -> DataFrame:
@@ -90,8 +118,24 @@ def salted_join(
 
     Only the dimension rows of hot keys are copied, in proportion to their share of the facts.
     """
+    spread, copied, salted_keys = _salted(facts, dimension, keys, hot)
+    return spread.join(copied, salted_keys, how).drop("_salt")
+
+
+def _hot_by_count(counts: DataFrame, keys: Sequence[str], counted: str) -> dict[int, float]:
+    spark = counts.sparkSession
+    share = F.col(counted) / counts.agg(F.sum(counted)).scalar()
+    most_keys = _HOT_KEYS_PER_PARTITION * shuffle_partitions(spark)
+    is_hot = (share * most_keys >= 1) & (F.col(counted) >= hot_key_rows(spark))
+    return dict(counts.where(is_hot).select(F.xxhash64(*keys), share).collect())
+
+
+def _salted(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], hot: Mapping[int, float]
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides with ``_salt`` if any key is hot, and the columns to join them on."""
     if not hot:
-        return facts.join(dimension, list(keys), how)
+        return facts, dimension, list(keys)
 
     spark = facts.sparkSession
     all_salts = _SALTS_PER_PARTITION * shuffle_partitions(spark)
@@ -108,7 +152,7 @@ def salted_join(
     # The partition id separates rows that are copies of each other.
     spread = with_salt(facts, F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), salt_count))
     copied = with_salt(dimension, F.explode(F.sequence(F.lit(0), salt_count - 1)))
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return spread, copied, [*keys, "_salt"]
 
 
 def explode_span(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:

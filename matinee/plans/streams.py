@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee import reporting
+from matinee.functions.vectors import vector_size
 from matinee.operators.ratings import movie_statistics
-from matinee.operators.user_vectors import pool_user_vectors
+from matinee.operators.skew import stream_lookup
+from matinee.operators.user_vectors import pool_by_user
 from matinee.sources.tables import read_table
 from matinee.streaming import summaries
+from matinee.streaming.recent_likes import recent_likes
 from matinee.streaming.sinks import TableSink
 from matinee.streaming.sources import is_socket, read_line_stream, read_table_stream
 from matinee.workspace import output_folder
@@ -95,8 +98,7 @@ def user_recent_likes_stream(
 ) -> DataFrame:
     """Keep each user's five latest likes by the time of the rating, in whatever order ratings arrive."""
     ratings = read_table_stream(spark, input_dir, "ratings", files_per_batch)
-    sink = TableSink(output_folder(spark, output_dir), follow)
-    return sink.fold(ratings, "user_id", summaries.recent_likes, summaries.combine_recent_likes).drop("recent_ts")
+    return TableSink(output_folder(spark, output_dir), follow).upsert(recent_likes(ratings), "user_id")
 
 
 def user_embeddings_stream(
@@ -108,9 +110,8 @@ def user_embeddings_stream(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each user's vector by adding the vector of every movie that they rate."""
-    users = pool_user_vectors(
-        read_table_stream(spark, input_dir, "ratings", files_per_batch),
-        read_table(spark, input_dir, "movie_vectors"),
-        keys_like=read_table(spark, input_dir, "ratings"),
-    )
-    return TableSink(output_folder(spark, output_dir), follow).upsert(users, "user_id")
+    pairs = read_table_stream(spark, input_dir, "ratings", files_per_batch).select("user_id", "movie_id")
+    vectors = read_table(spark, input_dir, "movie_vectors")
+    with stream_lookup(pairs, vectors, "movie_id", read_table(spark, input_dir, "ratings")) as rated:
+        users = pool_by_user(rated, vector_size(vectors))
+        return TableSink(output_folder(spark, output_dir), follow).upsert(users, "user_id")

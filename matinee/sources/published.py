@@ -1,14 +1,15 @@
 """Tables that stay readable while they are being updated.
 
 Every update goes to a new numbered Parquet folder, which counts only once Spark has marked it with
-``_SUCCESS``. A stopped run therefore leaves the old table or the new one. Nothing is deleted here, since a reader
-may still be using an old folder; ``current_folders`` tells a clean-up which ones to spare.
+``_SUCCESS``. A stopped run therefore leaves the old table or the new one. A running stream retires the folders
+that it wrote itself, some time after they were merged into a later one. Those of earlier runs are never deleted
+here; ``current_folders`` tells a clean-up which ones to spare.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ Merge = Callable[[DataFrame], DataFrame]
 
 # Part of the stored layout: readers and writers must agree on it.
 VERSIONS_PER_MERGE = 16
+# A reader has the time of this many batches to finish with the table that it opened.
+KEPT_VERSIONS = 64
 
 _VERSION = "_version"
 _MARKER = "_SUCCESS"
@@ -60,6 +63,7 @@ class ChangeTable:
     path: str
     schema: StructType
     merge: Merge
+    _written: set[str] = field(default_factory=set, init=False, compare=False)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str, merge: Merge) -> ChangeTable:
@@ -74,20 +78,28 @@ class ChangeTable:
         return self._folders(0, _version_count(self.spark, self.path))
 
     def read(self, *, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before a version."""
+        """The table as it is now, or as it was before a recent version."""
         folders = self.current_folders() if before is None else self._folders(0, before)
         rows = self._read_folders(folders)
         return (self.merge(rows) if len(folders) > 1 else rows).select(*self.schema.names)
 
     def apply(self, changes: DataFrame, version: int) -> None:
         """Publish ``changes``, one row per key, as the next version or in place of the last one."""
-        if filesystem.exists(self.spark, _folder(self.path, version + 1)):
+        if _version_count(self.spark, self.path) > version + 1:
             raise RuntimeError(f"{self.path} is already past version {version}: it was written by another stream")
         stamp = F.lit(version).cast("long").alias(_VERSION)
         taken_in = self._folders(version + 1 - self._span(version), version)
         if taken_in:
             changes = self.merge(self._read_folders(taken_in).unionByName(changes.select("*", stamp)))
         _write(changes.select(*self.schema.names, stamp), _folder(self.path, version))
+        self._written.add(_folder(self.path, version))
+        self._retire(version + 1)
+
+    def _retire(self, count: int) -> None:
+        recent = range(max(count - KEPT_VERSIONS, 0), count + 1)
+        for folder in self._written.difference(*[self._folders(0, end) for end in recent]):
+            filesystem.remove(self.spark, folder)
+            self._written.remove(folder)
 
     def _span(self, version: int) -> int:
         """How many versions a version's folder holds, itself included."""

@@ -31,29 +31,11 @@ class TableSink:
     follow: bool = False
 
     def upsert(self, aggregation: DataFrame, key: str) -> DataFrame:
-        """Publish the changed rows of a streaming aggregation, whose totals live in Spark's state store."""
+        """Publish the changed rows of a stateful stream, whose totals live in Spark's state store."""
         table = self._table(aggregation, newest_per(key))
         self._run(aggregation, "update", table.apply)
         return table.read()
 
-    def fold(self, stream: DataFrame, key: str, summarise: Transform, combine: Transform) -> DataFrame:
-        """Summarise each batch per key, ``combine`` that with the keys' published rows, and upsert the result.
-
-        This serves state that no built-in aggregate can hold. Unlike a custom stateful operator, it reduces a
-        hot key's rows before they are shuffled.
-        """
-        table = self._table(summarise(_without_rows(stream)), newest_per(key))
-
-        def publish(batch: DataFrame, version: int) -> None:
-            changes = summarise(batch)
-            if version:
-                earlier = table.read(before=version).join(batch.select(key).distinct(), key, "left_semi")
-                changes = combine(changes.unionByName(earlier))
-            table.apply(changes, version)
-
-        self._run(stream, "append", publish)
-        return table.read()
-
     def accumulate(
         self, stream: DataFrame, summarise: Transform, combine: Transform, report: Callable[[DataFrame, int], None]
     ) -> DataFrame:

@@ -7,10 +7,6 @@ from pyspark.sql import functions as F
 
 from matinee.functions.labels import is_liked
 from matinee.functions.text import words
-from matinee.operators.ordering import top_rows_per_key
-from matinee.operators.sequences import timed_likes
-
-RECENT_LIKES = 5
 
 _SECONDS_PER_DAY = 86_400
 
@@ -46,33 +42,3 @@ def daily_rating_counts(ratings: DataFrame) -> DataFrame:
             F.avg("rating").alias("avg_rating"),
         )
     )
-
-
-def recent_likes(ratings: DataFrame) -> DataFrame:
-    """Per user: ``liked_count``, and the latest likes, newest first, as ``recent_movies`` and ``recent_ts``."""
-    likes = timed_likes(ratings)
-    latest = top_rows_per_key(likes, ["user_id"], [F.desc("ts"), F.desc("movie_id")], RECENT_LIKES)
-    lists = latest.groupBy("user_id").agg(F.collect_list(F.struct("ts", "movie_id")).alias("likes"))
-    counts = likes.groupBy("user_id").agg(F.count("*").alias("liked_count"))
-    return _newest_first(counts.join(lists, "user_id"))
-
-
-def combine_recent_likes(parts: DataFrame) -> DataFrame:
-    """Combine a few results of ``recent_likes``."""
-    likes = F.arrays_zip("recent_ts", "recent_movies").cast("array<struct<ts: long, movie_id: long>>")
-    return _newest_first(
-        parts.groupBy("user_id").agg(
-            F.sum("liked_count").alias("liked_count"), F.flatten(F.collect_list(likes)).alias("likes")
-        )
-    )
-
-
-def _newest_first(users: DataFrame) -> DataFrame:
-    kept = users.withColumn("likes", F.slice(F.sort_array("likes", asc=False), 1, RECENT_LIKES))
-    return kept.select(
-        "user_id",
-        "liked_count",
-        F.array_max("likes.ts").alias("last_ts"),
-        F.col("likes.movie_id").alias("recent_movies"),
-        F.col("likes.ts").alias("recent_ts"),
-    )
