@@ -13,10 +13,10 @@ from matinee.filesystem import child
 from matinee.functions.catalog import STANDARD_GENRES
 from matinee.functions.vectors import indicator_vector
 from matinee.operators import encoders
-from matinee.operators.genres import BY_FREQUENCY, BY_NAME, MOST_INLINE_GENRES, GenreIndex
+from matinee.operators.genres import BY_FREQUENCY, BY_NAME, GenreColumns, GenreIndex
 from matinee.operators.movies import pivot_genres
 from matinee.operators.ratings import rating_moments
-from matinee.sources.tables import read_table
+from matinee.sources.tables import read_table, write_table
 from matinee.workspace import materialize, output_folder
 
 
@@ -48,9 +48,7 @@ def genre_pivot(spark: SparkSession, input_dir: str, *, genres: Sequence[str] =
 def genre_vocabulary(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the catalogue's genres with their number of movies, and their places by name and by frequency."""
     movies = read_table(spark, input_dir, "movies")
-    by_name = GenreIndex.fit(movies, BY_NAME).table.withColumnRenamed("genre_index", "sorted_index")
-    by_frequency = GenreIndex.fit(movies, BY_FREQUENCY).table.withColumnRenamed("genre_index", "frequency_index")
-    return by_name.join(by_frequency, ["genre", "movie_count"])
+    return _side_by_side(GenreIndex.fit(movies, BY_NAME), GenreIndex.fit(movies, BY_FREQUENCY))
 
 
 def genre_index_save_reload(
@@ -69,18 +67,46 @@ def apply_genre_index(spark: SparkSession, input_dir: str, *, index_dir: str, st
     return indexed.withColumn("invalid", F.isnull("genre_index"))
 
 
-def genre_multi_hot_indexed(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Encode each movie's genres as a multi-hot vector in which the most common genre comes first."""
+def genre_multi_hot_indexed(spark: SparkSession, input_dir: str, *, ml_vectors: bool = False) -> DataFrame:
+    """Encode each movie's genres as a multi-hot vector in which the most common genre comes first.
+
+    With ``ml_vectors`` it is a sparse ``pyspark.ml`` vector instead of an array.
+    """
     movies = read_table(spark, input_dir, "movies").where(F.col("genres").isNotNull())
-    return GenreIndex.fit(movies, BY_FREQUENCY).encode(movies).select("movie_id", "genre_indices", "multi_hot")
+    encoded = GenreIndex.fit(movies, BY_FREQUENCY).encode(movies, sparse=ml_vectors)
+    return encoded.select("movie_id", "genre_indices", "multi_hot")
+
 
+def genre_multi_hot_sorted(spark: SparkSession, input_dir: str, *, ml_vectors: bool = False) -> DataFrame:
+    """Encode each movie's genres as a multi-hot vector over the sorted vocabulary, and print that.
 
-def genre_multi_hot_sorted(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Encode each movie's genres as a multi-hot vector over the sorted vocabulary, and print that."""
+    With ``ml_vectors`` it is a sparse ``pyspark.ml`` vector instead of an array.
+    """
     movies = read_table(spark, input_dir, "movies")
     index = GenreIndex.fit(movies, BY_NAME)
     _show_vocabulary(index)
-    return index.encode(movies).select("movie_id", "title", "multi_hot")
+    return index.encode(movies, sparse=ml_vectors).select("movie_id", "title", "multi_hot")
+
+
+def genre_matrix_export(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the catalogue as model input, over whatever genres it has.
+
+    ``genre_matrix`` has a column of counts for each genre. ``genre_vectors`` has sparse multi-hot vectors in sorted
+    and in frequency order. ``genre_vocabulary`` has each genre's column name and both its positions. Returns the
+    matrix as it reads back, with a row for each movie and column.
+    """
+    movies, output = read_table(spark, input_dir, "movies"), output_folder(spark, output_dir)
+    by_name, by_frequency = GenreIndex.fit(movies, BY_NAME), GenreIndex.fit(movies, BY_FREQUENCY)
+    columns = GenreColumns.of(by_name)
+    matrix = write_table(columns.pivot(movies), child(output, "genre_matrix"))
+
+    vectors = movies
+    for index in (by_name, by_frequency):
+        vectors = index.encode(vectors, sparse=True).withColumnRenamed("multi_hot", f"{index.order}_vector")
+    write_table(vectors.select("movie_id", "sorted_vector", "frequency_vector"), child(output, "genre_vectors"))
+    vocabulary = _side_by_side(by_name, by_frequency).withColumn("column_name", columns.name_at(F.col("sorted_index")))
+    write_table(vocabulary, child(output, "genre_vocabulary"))
+    return columns.unpivot(matrix)
 
 
 def rating_count_buckets(spark: SparkSession, input_dir: str, *, buckets: int = encoders.BUCKETS) -> DataFrame:
@@ -90,6 +116,11 @@ def rating_count_buckets(spark: SparkSession, input_dir: str, *, buckets: int =
     return encoders.with_buckets(counts, "rating_count", encoders.quantile_cuts(counts, "rating_count", buckets))
 
 
+def _side_by_side(first: GenreIndex, second: GenreIndex) -> DataFrame:
+    left, right = (index.table.withColumnRenamed("genre_index", f"{index.order}_index") for index in (first, second))
+    return left.join(right, ["genre", "movie_count"])
+
+
 def _with_ml_vectors(encoded: DataFrame) -> DataFrame:
     id_position = F.when(F.col("id_index").isNotNull(), F.array("id_index"))
     scaled = F.when(F.col("scaled_avg_rating").isNotNull(), array_to_vector(F.array("scaled_avg_rating")))
@@ -103,4 +134,5 @@ def _with_ml_vectors(encoded: DataFrame) -> DataFrame:
 
 
 def _show_vocabulary(index: GenreIndex) -> None:
-    reporting.show("Genres in index order", index.table.orderBy("genre_index"), MOST_INLINE_GENRES)
+    in_order = index.table.orderBy("genre_index")
+    reporting.show_all("Genres in index order", in_order.select("genre_index", "movie_count", "genre"))

@@ -13,6 +13,13 @@ def show(title: str, rows: DataFrame, count: int = 20) -> None:
     rows.show(count, truncate=_CELL_WIDTH)
 
 
+def show_all(title: str, rows: DataFrame) -> None:
+    """Print every row uncut, its values separated by tabs, holding one partition at a time."""
+    print(title, "\t".join(rows.columns), sep="\n")
+    for row in rows.toLocalIterator():
+        print(*row, sep="\t")
+
+
 def preview(title: str, rows: DataFrame, count: int = 5) -> None:
     """Print a table's schema and first rows."""
     show(f"{title}\n{rows.schema.treeString()}", rows, count)

@@ -104,3 +104,31 @@ def test_crossed_buckets_depend_on_the_pair_alone_and_spread_well(spark, medium_
     assert len(pairs) == len(triples)
     assert buckets <= set(range(10_000))
     assert len(buckets) >= 0.95 * 10_000 * (1 - math.exp(-len(pairs) / 10_000))
+
+
+@pytest.mark.parametrize("job", [encoding.encode_job, encoding.genre_multi_hot_sorted])
+def test_a_long_vocabulary_is_reported_whole(spark, tmp_path, capsys, job):
+    labels = sorted([*(f"genre {number}" for number in range(1200)), "x" * 69 + "a", "x" * 69 + "b"])
+    job(spark, write_tables(tmp_path, movies=[(1, None, "|".join(labels))], ratings=[]))
+    assert [line.split("\t")[2] for line in capsys.readouterr().out.splitlines()[2:]] == labels
+
+
+def test_genre_matrix_has_a_column_for_every_spelling(spark, tmp_path):
+    listed = {1: "Drama|drama|Drama", 2: "drama_2|a.b `c`, (d)|", 3: None, 4: "DRAMA|é"}
+    folder = write_tables(tmp_path, movies=[(movie, None, text) for movie, text in listed.items()])
+    labels = ["", "DRAMA", "Drama", "a.b `c`, (d)", "drama", "drama_2", "é"]
+    names = [f"genres_{name}" for name in ["", "DRAMA", "Drama_3", "a.b `c`, (d)", "drama_4", "drama_2", "é"]]
+    assert rows_of(encoding.genre_matrix_export(spark, folder, folder)) == [
+        (movie, label, position, names[position], text and text.split("|").count(label))
+        for movie, text in listed.items()
+        for position, label in enumerate(labels)
+    ]
+    assert spark.read.parquet(f"{folder}/genre_matrix").columns == ["movie_id", *names]
+    vocabulary = spark.read.parquet(f"{folder}/genre_vocabulary").select("sorted_index", "genre", "column_name")
+    assert rows_of(vocabulary) == list(zip(range(7), labels, names, strict=True))
+    vectors = spark.read.parquet(f"{folder}/genre_vectors").orderBy("movie_id").collect()
+    assert vectors[0][1:] == (SparseVector(7, {2: 1, 4: 1}),) * 2 and vectors[2][1:] == (None, None)
+
+
+def test_no_genres_give_no_matrix_cells(spark, tmp_path):
+    assert encoding.genre_matrix_export(spark, write_tables(tmp_path, movies=[(1, None, None)])).count() == 0
