@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.batches import to_matrix
-from matinee.neighbours.cells import Cells, meet_in_tiles, row_slices, squared_distances, squared_lengths
+from matinee.functions.vectors import vector_size
+from matinee.neighbours.cells import (
+    Cells,
+    fit_cells,
+    meet_in_tiles,
+    row_slices,
+    squared_distances,
+    squared_lengths,
+    with_cell,
+)
 from matinee.workspace import materialize
 
 # Allowance for the floating-point error of a squared distance, relative to the squared lengths involved.
@@ -21,49 +31,47 @@ _PAIRS = pa.schema({"movie_a": pa.int64(), "movie_b": pa.int64(), "distance": pa
 def close_pairs(movie_vectors: DataFrame, radius: float) -> DataFrame:
     """``(movie_a, movie_b, distance)`` for every pair nearer than ``radius``, with the lower id first.
 
-    The result is exact. A vector can only be close to one in another cell if it lies within the radius of the
-    plane between their pivots, so it visits just its own cell and those.
+    The result is exact. A vector can only be close to one in another region if it lies within the radius of the
+    plane between their centres, and likewise for the cells of a region. It visits just those.
     """
     points = movie_vectors.select(F.col("movie_id").alias("id"), F.col("emb").cast("array<double>").alias("vec"))
-    cells = Cells.fit(points)
+    cells = fit_cells(points, vector_size(movie_vectors))
 
     @F.arrow_udf("array<int>")
     def cells_in_reach(vectors: pa.Array) -> pa.Array:
-        matrix, pivots = to_matrix(vectors), cells.pivots.value
-        lists = []
-        for part, distances in cells.distances(matrix):
-            homes = pivots[distances.argmin(axis=1)]
-            lengths = squared_lengths(matrix[part]) + squared_lengths(homes)
-            slack = _SLACK * (lengths[:, None] + squared_lengths(pivots))
-            pivot_gaps = np.sqrt(squared_distances(homes, pivots) + slack)
-            in_reach = distances - distances.min(axis=1, keepdims=True) <= 2 * radius * pivot_gaps + slack
-            offsets = np.concatenate([[0], in_reach.sum(axis=1).cumsum()])
-            lists.append(pa.ListArray.from_arrays(offsets, in_reach.nonzero()[1].astype(np.int32)))
-        return pa.concat_arrays(lists)
-
-    placed = materialize(cells.assign(points).withColumn("cells", cells_in_reach("vec")))
-    # The aliases let Spark tell the two uses of the table apart.
-    visitors = placed.select(
-        F.col("id").alias("id"),
-        F.col("vec").alias("vec"),
-        F.lit(None).cast("long").alias("resident_id"),
-        F.explode("cells").alias("cell"),
-    )
+        matrix = to_matrix(vectors)
+        parts = row_slices(len(matrix), len(cells))
+        return pa.concat_arrays([_cells_in_reach(cells, matrix[part], radius) for part in parts])
+
+    placed = materialize(with_cell(points, cells).withColumn("cells", cells_in_reach("vec")))
+    visitors = placed.selectExpr("id", "vec", "bigint(NULL) AS resident_id", "explode(cells) AS cell")
     compare = functools.partial(_close_in_tile, radius)
     return meet_in_tiles(placed.drop("cells"), visitors, compare, "movie_a long, movie_b long, distance double")
 
 
-def _close_in_tile(radius: float, residents: pa.Table, visitors: pa.Table) -> pa.Table:
+def _cells_in_reach(cells: Cells, vectors: np.ndarray, radius: float) -> pa.Array:
+    def in_reach(distances: np.ndarray, gaps_from_nearest: np.ndarray) -> tuple[np.ndarray, ...]:
+        limits = distances.min(axis=1, keepdims=True) + 2 * radius * np.sqrt(gaps_from_nearest)
+        return (np.isfinite(distances) & (distances <= limits * (1 + _SLACK))).nonzero()
+
+    to_centres = cells.region_distances(vectors)
+    rows, regions = in_reach(to_centres, cells.region_distances(cells.centres[to_centres.argmin(axis=1)]))
+    to_pivots = cells.cell_distances(vectors[rows], regions)
+    nearest = cells.pivots.value[regions, to_pivots.argmin(axis=1)]
+    visits, places = in_reach(to_pivots, cells.cell_distances(nearest, regions))
+    numbers = (regions[visits] * cells.width + places).astype(np.int32)
+    return pa.ListArray.from_arrays(rows[visits].searchsorted(np.arange(len(vectors) + 1)), numbers)
+
+
+def _close_in_tile(radius: float, residents: pa.Table, visitors: pa.Table) -> Iterator[pa.RecordBatch]:
     visitor_ids, resident_ids = visitors["id"].to_numpy(), residents["id"].to_numpy()
     left, right = to_matrix(visitors["vec"]), to_matrix(residents["vec"])
     limits = radius**2 * (1 + _SLACK) + 2 * _SLACK * squared_lengths(right)
 
     # Small batches, because in a group of equal vectors every pair of the tile is close.
-    batches = []
     for part in row_slices(len(left) if len(right) else 0, len(right)):
         likely = (squared_distances(left[part], right) <= limits) & (visitor_ids[part, None] < resident_ids)
         a, b = likely.nonzero()
         distance = np.linalg.norm(left[part][a] - right[b], axis=1)
         pairs = pa.record_batch([visitor_ids[part][a], resident_ids[b], distance], schema=_PAIRS)
-        batches.append(pairs.filter(distance < radius))
-    return pa.Table.from_batches(batches, _PAIRS)
+        yield pairs.filter(distance < radius)
