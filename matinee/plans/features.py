@@ -31,13 +31,14 @@ def feature_job(
     recent_first: bool = False,
     multi_hot: bool = False,
     files: int | None = None,
+    decimals: int = 2,
 ) -> DataFrame:
     """Build the click models' training and test sets from ratings and movies.
 
     Every rating with at least two earlier ones gets a label, movie features and history features. A random
     sample of these rows is split at about the 80% point of its time line and written to the CSV folders
-    ``training_samples.csv`` and ``test_samples.csv``, which the click-model jobs can read. Returns all rows,
-    with ``subset`` saying where each went, if anywhere.
+    ``training_samples.csv`` and ``test_samples.csv``, which the click-model jobs can read, with means and deviations
+    to ``decimals`` places. Returns all rows, with ``subset`` saying where each went, if anywhere.
     """
     sampled = splits.in_sample(sample_rate, seed, "user_id", "position")
     features = feature_rows(
@@ -53,7 +54,7 @@ def feature_job(
 
     output = output_folder(spark, output_dir)
     for subset, table in SAMPLE_TABLES.items():
-        write_csv(for_csv(splits.rows_of(split, subset)), child(output, f"{table}.csv"), files=files)
+        write_csv(for_csv(splits.rows_of(split, subset), decimals), child(output, f"{table}.csv"), files=files)
     return split
 
 

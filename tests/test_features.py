@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matinee.operators.history import History
+from matinee.operators.ratings import movie_statistics
 from matinee.plans import features, features_sql, sampling
 from matinee.schemas import RATED_MOVIE_SLOTS, RATINGS, SAMPLE_TABLES, USER_GENRE_SLOTS
 from matinee.sources.tables import read_table
@@ -53,8 +54,11 @@ def test_copies_of_a_rating_are_sampled_independently(spark, tmp_path):
     assert 130 < features.feature_job(spark, folder).where("subset IS NOT NULL").count() < 270
 
 
-def test_feature_job_variants(spark, awkward_tables):
-    result = features.feature_job(spark, awkward_tables, recent_first=True, multi_hot=True)
+def test_feature_job_variants(spark, awkward_tables, tmp_path):
+    options = {"recent_first": True, "multi_hot": True, "files": 1, "decimals": 4}
+    result = features.feature_job(spark, awkward_tables, str(tmp_path), **options)
+    written = list(csv.DictReader(text_lines(tmp_path / "training_samples.csv")))
+    assert written and all(re.fullmatch(r"(-?\d+\.\d{4})?", record["movie_avg_rating"]) for record in written)
     recent = run_sql(awkward_tables, features_sql.USER_HISTORY_RECENT_MOVIES)
     assert_same_rows(result.select(recent.column_names), recent)
     assert all(sum(row.genre_counts or []) == (row.genres_cnt or 0) for row in result.collect())
@@ -86,6 +90,21 @@ def test_history_statistics_stay_precise_for_any_ratings(spark, tmp_path, stars)
     assert_same_rows(features.user_history_stats(spark, folder), run_sql(folder, features_sql.USER_HISTORY_STATS))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_one_unusual_rating_leaves_all_other_features_alone(spark, tmp_path):
+    rng = random.Random(0)
+    ratings = [(rng.randrange(1, 4), rng.randrange(1, 4), rng.choice([None, 2.0, 4.5]), ts // 9) for ts in range(900)]
+    movies = [(movie, f"Film (199{movie})", f"G{movie}|G") for movie in range(1, 4)]
+    folder = write_tables(tmp_path, ratings=[*ratings, (1, 1, 1 / 3, 30)], movies=movies)
+    assert_same_rows(features.feature_job(spark, folder).drop("subset"), run_sql(folder, features_sql.FEATURE_ROWS))
+
+
+def test_equal_ratings_from_several_tasks_have_no_deviation(spark):
+    ratings = [(1, movie, movie / 70, 1) for movie in range(1, 300) for _ in range(5 + movie % 9)]
+    statistics = movie_statistics(frame(spark, "ratings", ratings).repartition(4))
+    assert {row.movie_rating_stddev for row in statistics.collect()} == {0}
+
+
 def test_sample_is_a_repeatable_share_of_the_rows(spark, medium_tables):
     ratings = Counter(rows_of(read_table(spark, medium_tables, "ratings")))
     sample = rows_of(sampling.ratings_sample(spark, medium_tables, rate=0.2, seed=3))
