@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.catalog import STANDARD_GENRES, standard_genre_index
 from matinee.functions.vectors import mean_pool
-from matinee.operators.skew import lookup
+from matinee.operators.skew import fits_broadcast, lookup
 from matinee.schemas import MOVIE_GENRE_SLOTS, RATED_MOVIE_SLOTS, USER_GENRE_SLOTS
 
 # The numeric inputs of every click model, in input order. The rating is left out: it gives the label away.
@@ -117,13 +117,39 @@ def vector_name(column: str) -> str:
 
 
 def with_vectors(samples: DataFrame, weights: Mapping[str, DataFrame]) -> DataFrame:
-    """Look each named column up in its table of ``(key, emb)``. A value without a row gets a null vector."""
+    """Look each named column up in its table of ``(key, emb)``. A value without a row gets a null vector.
+
+    All columns that share a table too large to broadcast take one join together, for which ``sample_id`` must be
+    the key of the samples.
+    """
     rows = samples
-    for column, table in weights.items():
-        rows = lookup(rows, table.toDF(column, vector_name(column)), column, keys_like=samples)
+    for table in dict.fromkeys(weights.values()):
+        columns = [column for column in weights if weights[column] is table]
+        if len(columns) > 1 and not fits_broadcast(table):
+            rows = _with_vectors_at_once(rows, table, columns, samples)
+        else:
+            for column in columns:
+                rows = lookup(rows, table.toDF(column, vector_name(column)), column, keys_like=samples)
     return rows
 
 
 def with_pooled_vectors(samples: DataFrame) -> DataFrame:
     """Add the mean vector of each group in ``POOLED_SLOTS``. An empty slot counts as a zero vector."""
     return samples.withColumns({name: mean_pool(list(map(vector_name, slots))) for name, slots in POOLED_SLOTS.items()})
+
+
+def _with_vectors_at_once(rows: DataFrame, table: DataFrame, columns: list[str], samples: DataFrame) -> DataFrame:
+    """Only the filled slots are joined, and the first one carries the rest of the sample."""
+
+    def slots_of(source: DataFrame) -> DataFrame:
+        listed = source.select("*", F.posexplode(F.array(*columns)).alias("_slot", "_key"))
+        carried = F.when(F.col("_slot") == 0, F.struct(*source.columns)).alias("_sample")
+        return listed.where("_slot = 0 OR _key IS NOT NULL").select("sample_id", "_slot", "_key", carried)
+
+    found = lookup(slots_of(rows), table.toDF("_key", "_emb"), "_key", keys_like=slots_of(samples))
+    vectors = [
+        F.first(F.when(F.col("_slot") == slot, F.col("_emb")), ignorenulls=True).alias(vector_name(column))
+        for slot, column in enumerate(columns)
+    ]
+    gathered = found.groupBy("sample_id").agg(F.first("_sample", ignorenulls=True).alias("_sample"), *vectors)
+    return gathered.select("_sample.*", *map(vector_name, columns))
