@@ -7,6 +7,8 @@ null, a row is judged by its own text even if its id is null or repeated, and no
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from matinee.llm.dedup import drop_near_duplicates
 from matinee.llm.documents import read_corpus_table, training_labels
 from matinee.llm.quality.classifier import QualityClassifier
 from matinee.llm.secrets import SecretScanner
+from matinee.session import build_session
 from matinee.sources.tables import write_table
 from matinee.workspace import output_folder
 
@@ -70,3 +73,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), child(folder, f"{name}.parquet"))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("input_dir", help="the folder that holds documents, labels and benchmark")
+    parser.add_argument("output_dir", help="the folder that gets each stage's table")
+    folders = parser.parse_args()
+    run(build_session("corpus pipeline"), folders.input_dir, folders.output_dir)
