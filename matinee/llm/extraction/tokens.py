@@ -98,7 +98,7 @@ class Page:
         self.elements = [Element(ROOT, None, "html", "html")]
         self.tokens, self.blocks = [ROOT], []
         self._open, self._interrupted = [self.elements[0]], {}
-        self._pieces, self._linked, self._in_link = [], 0, False
+        self._pieces, self._linked, self._in_link, self._after_break = [], 0, False, False
 
         parts = _MARKUP.split(markup)
         self._pieces.append(parts[0])
@@ -108,6 +108,7 @@ class Page:
             if text:
                 self._pieces.append(text)
                 self._linked += self._in_link and len(text.strip())
+                self._after_break &= text.isspace()
         self._close_down_to(0)
         self._settle_furniture()
 
@@ -125,10 +126,11 @@ class Page:
             self._interrupted[self._open[-1]] = around
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
+        elif tag == "hr" or tag == "br" and self._after_break:
+            self._end_block()
         elif tag == "br":
             self._pieces.append(" ")
-        elif tag == "hr":
-            self._end_block()
+        self._after_break = tag == "br"
 
     def _start(self, tag: str, attributes: str) -> None:
         while self._open[-1].tag == "p" and tag in _BLOCKS or self._open[-1].tag in _IMPLIED_ENDS.get(tag, ()):

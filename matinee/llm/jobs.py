@@ -45,7 +45,7 @@ def near_duplicate_groups(
 
 def quality_rule_verdicts(spark: SparkSession, input_dir: str, *, spreads: float = 3.0) -> DataFrame:
     """Judge each document by the base rules and by the limits of its own language and source."""
-    judged = QualityRules(spreads=spreads).judge(read_corpus_table(spark, input_dir, "documents"))
+    judged = QualityRules(spreads=spreads).assess(read_corpus_table(spark, input_dir, "documents"))
     return judged.select(
         *["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"],
         F.array_join("outlying", ",").alias("outlying"),

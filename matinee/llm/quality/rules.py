@@ -68,16 +68,16 @@ class QualityRules:
     least_documents: int = 50
     measures: Sequence[Measure] = MEASURES
 
-    def judge(self, docs: DataFrame) -> DataFrame:
+    def assess(self, docs: DataFrame) -> DataFrame:
         """For every row ``doc_id``, its counts, ``base_failed``, ``kept`` and the measures that are ``outlying``."""
         counted = materialize(docs.select("doc_id", "lang", "source", text_counts("text").alias("counts")))
-        judged = self._judge(counted, self.thresholds(self._sketch(counted)))
+        judged = self._assess(counted, self.thresholds(self._sketch(counted)))
         return judged.select("doc_id", *[f"counts.{name}" for name in COUNTS], "base_failed", "kept", "outlying")
 
     def filter(self, docs: DataFrame, thresholds: DataFrame) -> DataFrame:
         """The whole rows that pass. Only the base rules apply to a language and source without ``thresholds``."""
         counted = packed(docs, lang=F.col("lang"), source=F.col("source"), counts=text_counts("text"))
-        return self._judge(counted, thresholds).where("kept").select("row.*")
+        return self._assess(counted, thresholds).where("kept").select("row.*")
 
     def sketch(self, docs: DataFrame) -> DataFrame:
         """A sketch per ``lang``, ``source`` and ``measure``. Store it to add later deliveries by a plain union."""
@@ -113,7 +113,7 @@ class QualityRules:
             F.map_from_entries(F.collect_list(F.struct("measure", limits))).alias("limits"),
         )
 
-    def _judge(self, counted: DataFrame, thresholds: DataFrame) -> DataFrame:
+    def _assess(self, counted: DataFrame, thresholds: DataFrame) -> DataFrame:
         group = F.struct("lang", "source").alias("group")
         joined = lookup(counted.select("*", group), thresholds.select(group, "limits"), "group")
         words, repeated = F.col("counts.n_words"), F.col("counts.n_repeat_words")

@@ -100,13 +100,13 @@ class SecretScanner:
                 F.count_distinct("owner").alias("n_owners"),
             )
         )
-        listed = materialize(self._judge(lookup(candidates, ownership, "value_sha256")))
+        listed = materialize(self._assess(lookup(candidates, ownership, "value_sha256")))
         release(candidates, ownership)
         unsuspected = matched.where("size(matches) = 0").select("row")
         rows = suspects.join(listed, "document", "left").select("row", "secrets").unionByName(unsuspected, True)
         return rows.withColumn("secrets", F.coalesce("secrets", F.array()))
 
-    def _judge(self, candidates: DataFrame) -> DataFrame:
+    def _assess(self, candidates: DataFrame) -> DataFrame:
         owners, repositories = F.col("n_owners"), F.col("n_repositories")
         verdict = (
             F.when((owners >= self.example_owners) & (repositories >= self.example_repositories), "example")

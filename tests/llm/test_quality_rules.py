@@ -63,7 +63,7 @@ def test_limits_follow_the_source_and_then_the_language(spark):
     groups = [("en", "code"), ("en", "news"), ("en", "rare"), (None, "rare")]
     rows += [(number, markup(100, 99), *group) for number, group in enumerate(groups)]
     docs, rules = documents(spark, rows), QualityRules()
-    judged = by_id(rules.judge(docs))
+    judged = by_id(rules.assess(docs))
     assert {doc_id for doc_id, row in judged.items() if not row["kept"]} == {1, 2}
     assert judged[1]["outlying"] == ["symbols"] and not judged[1]["base_failed"]
 
@@ -81,9 +81,9 @@ def test_odd_rows_agree_with_sql(spark, tmp_path):
 
 def test_repeated_rows_null_ids_and_no_rows(spark):
     docs = documents(spark, [(1, prose(60, 0)), (1, prose(60, 0)), (1, "short"), (None, prose(60, 1))])
-    verdicts = QualityRules().judge(docs).select("doc_id", "kept")
+    verdicts = QualityRules().assess(docs).select("doc_id", "kept")
     assert rows_of(verdicts) == [(None, True), (1, False), (1, True), (1, True)]
-    assert QualityRules().judge(docs.limit(0)).count() == 0
+    assert QualityRules().assess(docs.limit(0)).count() == 0
 
 
 def test_job_agrees_with_sql(spark, medium_tables):
