@@ -22,6 +22,10 @@ _OWN_SHARE = 0.05
 _VARIED_TO_FIXED = 10
 # A box within the article is an insert if its text is fresh prose less than this share as often as the article's.
 _INSERT_FRESHNESS = 0.25
+# An article with this share of its prose in paragraphs of its own does not depend on boxes to hold its text.
+_FLAT_SHARE = 1 / 3
+# Matter that authors set apart within an article.
+_DISPLAYED = frozenset("blockquote dl figure ol pre table ul".split())
 
 
 class Member(NamedTuple):
@@ -60,21 +64,23 @@ def nest_classes(members: Iterable[Member]) -> Template:
     article = _find_article(elements.values(), _HOST_SHARE, repeating)
     inside = {path for path, element in elements.items() if article in element.lineage()}
 
-    freshness = _INSERT_FRESHNESS * article.prose / max(article.chars, 1)
-    boxes = [elements[path] for path in sorted(inside) if _stands_apart(elements[path])]
-    inserts = [box.path for box in boxes if box.prose < freshness * box.chars]
-
-    # Text within the article that comes and goes with the tags around it is template. Otherwise it was copied.
-    copied = [member for member in members if member.parent in inside and member.chars and not member.label]
-    if _VARIED_TO_FIXED * sum(member.chars / member.occurrences for member in copied) <= article.prose:
-        of_tags = {member.vector for member in members if member.label}
-        copied = [member for member in copied if member.vector not in of_tags]
-    data = set(copied)
+    # Text within the article is template if it comes and goes with tags of most pages. Otherwise it was copied.
+    recurring = {member for member in members if member.parent in inside and member.chars and not member.label}
+    most_pages = next(member.pages for member in members if member.token == article.path) / 2
+    of_tags = {member.vector for member in members if member.label and member.pages > most_pages}
+    fixed = {member for member in recurring if member.vector in of_tags}
+    if article.prose < _VARIED_TO_FIXED * sum(member.chars // member.occurrences for member in fixed):
+        fixed = set()
     classes = defaultdict(list)
     for member in members:
-        if member not in data:
+        if member in fixed or member not in recurring:
             classes[member.vector].append(member.token)
-    return Template([tokens for tokens in classes.values() if len(tokens) > 1], article.path, inserts)
+
+    freshness = _INSERT_FRESHNESS * article.prose / max(article.chars, 1)
+    within = [elements[path] for path in inside]
+    stale = {box.path for box in within if _stands_apart(box) and box.prose < freshness * box.chars}
+    inserts = stale | _other_slots(article, within, members, fixed)
+    return Template([tokens for tokens in classes.values() if len(tokens) > 1], article.path, sorted(inserts))
 
 
 def main_text(page: Page, template: Template | None) -> str:
@@ -148,7 +154,7 @@ def _find_article(elements: Iterable[Element], least_share: float, repeating: Co
     article = children[None][0]
     while article.tag != "article":
         boxes = [child for child in children[article] if child.tag in CONTAINERS]
-        own = sum(child.prose for child in children[article] if child.label == child.tag not in {"h1", *CONTAINERS})
+        own = _own_prose(children[article])
         likely = [box for box in boxes if box in declared and box.prose > _DECLARED_SHARE * article.prose] or [
             box
             for box in boxes
@@ -161,6 +167,34 @@ def _find_article(elements: Iterable[Element], least_share: float, repeating: Co
     return article
 
 
+def _other_slots(article: Element, within: list[Element], members: list[Member], fixed: set[Member]) -> set[int]:
+    """The boxes that the template puts beside an article's own paragraphs, for bylines, teasers or comments.
+
+    Such a box has a fixed caption. Or it has no run of paragraphs, and either holds further boxes or has a name
+    and stands once on most pages. A box of displayed matter always belongs to the article.
+    """
+    children = [element for element in within if element.parent is article]
+    if _own_prose(children) < _FLAT_SHARE * article.prose:
+        return set()
+    counts = {member.token: member for member in members}
+
+    def is_slot(box: Element) -> bool:
+        own, held = counts[box.path], [inner for inner in within if box in inner.lineage()]
+        if any(inner.tag in _DISPLAYED and inner.prose for inner in held):
+            return False
+        if not {inner.path for inner in held}.isdisjoint(member.parent for member in fixed):
+            return True
+        paragraphs = sum(counts[inner.path].occurrences for inner in held if inner.parent is box and inner.label == "p")
+        regular = box.label != box.tag and own.occurrences == own.pages > counts[article.path].pages / 2
+        return paragraphs <= own.occurrences and (regular or sum(inner.tag in CONTAINERS for inner in held) > 1)
+
+    return {box.path for box in children if box.tag == "div" and is_slot(box)}
+
+
+def _own_prose(children: list[Element]) -> int:
+    return sum(child.prose for child in children if child.label == child.tag and child.tag not in {"h1", *CONTAINERS})
+
+
 def _stands_apart(element: Element) -> bool:
     """Plain paragraphs, headings, lists and tables belong to the article even if their text recurs."""
     return element.label != element.tag or element.tag == "div"
