@@ -15,7 +15,7 @@ from matinee.llm.extraction import extract_main_text
 from matinee.llm.licenses import LicenseScanner
 from matinee.llm.quality.classifier import QualityClassifier
 from matinee.llm.quality.rules import QualityRules
-from matinee.llm.secrets import SecretScanner, is_credential
+from matinee.llm.secret_scan import SecretScanner, is_credential
 from matinee.llm.warc import parse_records, resolve_revisits
 from matinee.sources.tables import write_table
 from matinee.workspace import output_folder
