@@ -23,6 +23,7 @@ from matinee.workspace import materialize, release
 _LOG_ODDS_AT_MARGIN = 3.0
 _MOST_EPOCHS = 100
 _GRADIENT_TOLERANCE = 0.01
+_LOT_BITS = 12
 
 
 @dataclass(frozen=True)
@@ -153,8 +154,8 @@ def _log_count_ratios(examples: DataFrame, least_count: int) -> np.ndarray:
 
 
 def _within_budget(examples: DataFrame, most_entries: int) -> DataFrame:
-    # The window sees two numbers for each of the bounded examples.
-    sizes = examples.select("draw", F.size("features").alias("entries"))
-    spent = sizes.withColumn("spent", F.sum("entries").over(Window.orderBy("draw")))
-    last_draw = spent.where(F.col("spent") <= most_entries).select(F.max("draw"))
-    return examples.where(F.col("draw") <= last_draw.scalar())
+    """The examples of the first lots, in the order of their draws, that have at most so many features together."""
+    lot = F.shiftrightunsigned("draw", 64 - _LOT_BITS)
+    sizes = examples.groupBy(lot.alias("lot")).agg(F.sum(F.size("features")).alias("entries")).toArrow()
+    spent = np.bincount(sizes["lot"].to_numpy(), sizes["entries"].to_numpy()).cumsum()
+    return examples.where(lot < int(spent.searchsorted(most_entries, "right")))
