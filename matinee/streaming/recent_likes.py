@@ -1,46 +1,64 @@
-"""Each user's latest likes, kept in Spark's state store so that a batch costs only what its own users do."""
+"""Each user's latest likes, kept in Spark's state store so that a batch costs only what its own users do.
+
+A like is a row of ``_FIELDS``, in which ``likes`` also counts the older likes that were dropped in its favour.
+"""
 
 from __future__ import annotations
 
-import heapq
+import itertools
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from matinee.operators.sequences import timed_likes
 
 RECENT_LIKES = 5
 
-_LIKES = "user_id long, ts long, movie_id long, likes long"
-_STATE = "liked_count long, times array<long>, movies array<long>"
+# Up to 64 users with neighbouring ids share one entry of the state, and with it the fixed cost of a pandas call.
+_BLOCK_BITS = 6
+_FIELDS = ["user_id", "ts", "movie_id", "likes"]
+_STATE = "likes array<long>"
 _USERS = "user_id long, liked_count long, last_ts long, recent_movies array<long>"
 
 
 def recent_likes(ratings: DataFrame) -> DataFrame:
-    """A stream of ``(user_id, liked_count, last_ts, recent_movies)`` with a row for each user whom a batch changes."""
-    likes = timed_likes(ratings).select("user_id", "ts", "movie_id")
-    by_user = likes.mapInArrow(_thinned, _LIKES).groupBy("user_id")
-    return by_user.applyInPandasWithState(_update_user, _USERS, _STATE, "update", GroupStateTimeout.NoTimeout)
+    """A stream of ``(user_id, liked_count, last_ts, recent_movies)`` with a row for each user whom a batch changes.
+
+    Likes are thinned before the shuffle too, so a hot user sends only a few rows from each task.
+    """
+    likes = timed_likes(ratings).withColumn("likes", F.lit(1).cast("long")).select(*_FIELDS)
+    thinned = likes.mapInArrow(_thin_batches, likes.schema)
+    blocks = thinned.withColumn("block", F.shiftright("user_id", _BLOCK_BITS)).groupBy("block")
+    return blocks.applyInPandasWithState(_update_block, _USERS, _STATE, "update", GroupStateTimeout.NoTimeout)
+
+
+def _thin(likes: np.ndarray) -> np.ndarray:
+    """The latest likes of each user, newest first."""
+    ordered = likes[np.lexsort(likes.T[::-1])[::-1]]
+    users = ordered[:, 0]
+    kept = np.flatnonzero((users != np.roll(users, RECENT_LIKES)) | (np.arange(len(users)) < RECENT_LIKES))
+    return np.column_stack([ordered[kept, :-1], np.add.reduceat(ordered[:, -1], kept)])
 
 
-def _thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce a hot user before the shuffle, to their latest likes. The last one counts for those left out."""
+def _thin_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ordered = batch.sort_by([(name, "descending") for name in batch.column_names])
-        users = ordered["user_id"].to_numpy()
-        kept = np.flatnonzero((users != np.roll(users, RECENT_LIKES)) | (np.arange(len(users)) < RECENT_LIKES))
-        yield ordered.take(kept).append_column("likes", pa.array(np.diff(kept, append=len(users))))
+        yield pa.record_batch(list(_thin(np.column_stack(batch.columns)).T), _FIELDS)
 
 
-def _update_user(key: tuple[int], parts: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    count, times, movies = state.getOption or (0, [], [])
+def _update_block(block: tuple[int], parts: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    likes, changed = np.array(state.getOption or [], np.int64).reshape(-1, len(_FIELDS)), set()
     for part in parts:
-        _, new_times, new_movies, likes = part.to_numpy().T.tolist()
-        latest = heapq.nlargest(RECENT_LIKES, zip([*times, *new_times], [*movies, *new_movies], strict=True))
-        count, (times, movies) = count + sum(likes), map(list, zip(*latest, strict=True))
-    state.update((count, times, movies))
-    yield pd.DataFrame({"user_id": key, "liked_count": [count], "last_ts": times[:1], "recent_movies": [movies]})
+        likes = _thin(np.concatenate([likes, part[_FIELDS].to_numpy()]))
+        changed.update(part["user_id"])
+    state.update((likes.ravel().tolist(),))
+    users = []
+    for user, own in itertools.groupby(likes.tolist(), lambda like: like[0]):
+        if user in changed:
+            _, times, movies, counts = zip(*own, strict=True)
+            users.append((user, sum(counts), times[0], list(movies)))
+    yield pd.DataFrame(users, columns=["user_id", "liked_count", "last_ts", "recent_movies"])
