@@ -28,6 +28,7 @@ from matinee.llm.ragged import (
     ranges,
     slices,
 )
+from matinee.llm.substrings import substrings
 from matinee.operators.ordering import number_rows
 from matinee.operators.skew import hot_keys
 
@@ -122,9 +123,7 @@ def read_back(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
     describe the unescaped text under the loss mask. A digest has to see a long conversation's parts in order, but
     only one at a time.
     """
-    masked = F.transform(
-        "loss_spans", lambda span: template.unescape(F.substr("text", span["start"] + 1, span["end"] - span["start"]))
-    )
+    masked = F.transform(substrings("text", "loss_spans.start", "loss_spans.end"), template.unescape)
     lines = F.transform(template.parse("text"), lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
     parsed = formatted.select(
         F.col("conv_id").cast("long"),

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matinee.llm.substrings import substrings
 from matinee.operators.skew import lookup
 from matinee.workspace import materialize, release
 
@@ -168,13 +169,10 @@ def _locate(suspects: DataFrame) -> DataFrame:
 
 
 def _without(text: Column, secrets: Column) -> Column:
-    """``text`` with one marker for each stretch that the values of the secrets cover."""
-    values = F.sort_array(F.transform(secrets, lambda secret: F.array(secret["value_start"], secret["end"])))
+    """``text`` with one marker for each stretch that the values of the secrets cover.
 
-    def skip(done: Column, value: Column) -> Column:
-        extended = F.concat(done["text"], F.substr(text, done["end"] + 1, value[0] - done["end"]), F.lit(REDACTED))
-        written = F.when(value[0] < done["end"], done["text"]).otherwise(extended)
-        return F.struct(written.alias("text"), F.greatest(done["end"], value[1]).alias("end"))
-
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("end"))
-    return F.aggregate(values, nothing, skip, lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)))
+    With starts and ends each sorted on their own, what no value covers lies between an end and the next start.
+    """
+    ends, starts = F.sort_array(secrets["end"]), F.sort_array(secrets["value_start"])
+    kept = substrings(text, F.concat(F.array(F.lit(0)), ends), F.concat(starts, F.array(F.length(text))))
+    return F.when(F.size(secrets) > 0, F.array_join(kept, REDACTED)).otherwise(text)
