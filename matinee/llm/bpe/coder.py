@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 import regex
 
 from matinee.batches import flat_values
+from matinee.llm.bpe.splitting import split_words
 from matinee.llm.bpe.windows import WINDOW_BYTES, contract_in_windows
 from matinee.llm.ragged import (
     as_binary,
@@ -66,7 +67,7 @@ class Coder:
         self.database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         for name, table in {"vocabulary": vocabulary, "merges": merges}.items():
             self.database.from_arrow(table).create(name)
-        self._split = regex.compile(pattern).findall
+        self._pattern = regex.compile(pattern)
         self._tokens, self._token_ids = vocabulary["bytes"].combine_chunks(), vocabulary["id"].to_numpy()
         self._byte_ids = self._token_ids[pc.index_in([bytes([value]) for value in range(256)], self._tokens)]
         self._token_lengths = np.bincount(self._token_ids, lengths_of(self._tokens)).astype(np.int64)
@@ -74,7 +75,7 @@ class Coder:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text. Only words that are new to the partition are contracted."""
-        pieces = pa.array((self._split(text) for text in texts.to_pylist()), pa.list_(pa.string()), size=len(texts))
+        pieces = split_words(texts, self._pattern)
         words = pieces.values.cast(pa.binary()).dictionary_encode()
         ids = self._ids_of(words.dictionary).take(words.indices)
         return as_lists(ids.values, ids.offsets.take(pieces.offsets))

@@ -30,7 +30,7 @@ class Tokenizer:
     ``vocabulary`` has the ``id`` and ``bytes`` of each token. ``merges`` has a row for every way to make a token,
     whose id is its ``rank``, from a ``token`` and the one ``following`` it. Both go to every task, a few megabytes
     that do not depend on the corpus. There are no special tokens: their spellings are ordinary text. Which
-    characters are letters follows the Unicode version of the ``regex`` package.
+    characters are letters or numbers follows Unicode 16.0.
     """
 
     vocabulary: pa.Table
