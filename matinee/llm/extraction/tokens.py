@@ -51,6 +51,8 @@ _MARKUP = re.compile(
     rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?)",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
+# Eight digits are already beyond all code points, and Python refuses to read a number with thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 
 
@@ -100,7 +102,7 @@ class Page:
         self._open, self._interrupted = [self.elements[0]], {}
         self._pieces, self._linked, self._in_link, self._after_break = [], 0, False, False
 
-        parts = _MARKUP.split(markup)
+        parts = _MARKUP.split(_LONG_REFERENCE.sub(r"&#\1", markup))
         self._pieces.append(parts[0])
         for is_end, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5], strict=True):
             if tag:
