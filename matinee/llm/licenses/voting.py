@@ -142,8 +142,10 @@ def _merge_diagonals(votes: DataFrame) -> DataFrame:
 def _verify(candidates: DataFrame, longest: int) -> DataFrame:
     """Keep the candidates whose words are within the template's edit distance and include its key words."""
     length, k = F.size("words"), F.col("k")
-    # An edit spoils at most k votes.
-    elected = candidates.where(F.col("votes") >= length - k + 1 - k * F.col("most_edits"))
+    # An edit spoils at most k votes and adds at most one word, so no span to verify is much longer than its template.
+    elected = candidates.where(F.col("votes") >= length - k + 1 - k * F.col("most_edits")).where(
+        F.col("last.position") + k - F.col("first.position") <= length + F.col("most_edits")
+    )
     # The span reaches beyond its outer votes for the template's first and last words, as far as their context goes.
     first_word = F.col("first.position") - F.least("first.in_template", "first.position", F.lit(_CONTEXT))
     end = F.col("last.position") + F.least(length - F.col("last.in_template"), k + _CONTEXT)

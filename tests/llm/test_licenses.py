@@ -62,6 +62,13 @@ def test_edits_move_votes_to_neighbouring_diagonals(spark):
     assert notices(scanned[2]) == notices(scanned[3]) == []
 
 
+def test_a_phrase_repeated_without_end_is_no_notice(spark):
+    terms = words(40, 0)
+    text = " ".join(terms[:5] * 20_000 + words(100, 1) + terms)
+    scanned = by_id(LicenseScanner([Template("own", " ".join(terms))]).scan(documents(spark, [(1, text)])))
+    assert notices(scanned[1]) == [(100_100, 100_140, "own")]
+
+
 def test_no_rows_and_no_templates(spark):
     assert rows_of(LicenseScanner().scan(documents(spark, []))) == []
     with pytest.raises(ValueError, match="templates"):
