@@ -23,7 +23,7 @@ from matinee.workspace import materialize, release
 _LOG_ODDS_AT_MARGIN = 3.0
 _MOST_EPOCHS = 100
 _GRADIENT_TOLERANCE = 0.01
-_LOT_BITS = 12
+_LOTS = 4096
 
 
 @dataclass(frozen=True)
@@ -52,12 +52,16 @@ class QualityClassifier:
         each. A feature of fewer than ``least_count`` texts is ignored, and ``cost`` weighs the hinge loss.
 
         Null ids and null labels teach nothing, nor does an id with both labels. Repeated rows count once. Without
-        any example every text scores 0.5, and with one class only every text is put in that class.
+        any example every text scores 0.5, and with one class only every text is put in that class. If there are
+        examples but ``most_entries`` admits none of them, a ``ValueError`` is raised.
         """
         examples = materialize(_examples(docs, labels, most_labels))
         ratios = _log_count_ratios(examples, least_count)
         sample = _within_budget(examples, most_entries).toArrow().sort_by("draw")
+        starved = not sample.num_rows and not examples.isEmpty()
         release(examples)
+        if starved:
+            raise ValueError(f"most_entries={most_entries:,} leaves no example to fit the weights on; raise it.")
         features, bounds = flat_values(sample["features"]), bounds_of(lengths_of(sample["features"]))
         vectors = [features[start:end] for start, end in pairwise(bounds)]
         rows = [(vector, ratios[vector] / (np.linalg.norm(ratios[vector]) or 1)) for vector in vectors]
@@ -154,8 +158,9 @@ def _log_count_ratios(examples: DataFrame, least_count: int) -> np.ndarray:
 
 
 def _within_budget(examples: DataFrame, most_entries: int) -> DataFrame:
-    """The examples of the first lots, in the order of their draws, that have at most so many features together."""
-    lot = F.shiftrightunsigned("draw", 64 - _LOT_BITS)
+    """The examples of the first random lots that have at most so many features together."""
+    # The chosen draws are the smallest of all and share their leading bits, so they are hashed again.
+    lot = F.pmod(F.xxhash64("draw", F.lit(1)), F.lit(_LOTS))
     sizes = examples.groupBy(lot.alias("lot")).agg(F.sum(F.size("features")).alias("entries")).toArrow()
     spent = np.bincount(sizes["lot"].to_numpy(), sizes["entries"].to_numpy()).cumsum()
     return examples.where(lot < int(spent.searchsorted(most_entries, "right")))

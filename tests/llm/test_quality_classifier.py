@@ -64,6 +64,21 @@ def test_odd_rows_bounded_samples_and_storage(spark, tmp_path):
     assert odd[0]["score"] == odd[1]["score"] == odd[2]["score"]
 
 
+def test_draws_with_equal_leading_bits_still_teach(spark):
+    # The ids that a very large corpus would choose: their hashes all lie in the lowest 4096th of the range.
+    ids = [row.id for row in spark.range(1_000_000).where(F.shiftright(F.xxhash64("id"), 52) == -2048).collect()]
+    docs = documents(spark, [(seed, prose(64, seed) if seed % 3 else spam(seed)) for seed in ids])
+    labels = labels_of(spark, [(seed, int(seed % 3 > 0)) for seed in ids])
+    classifier = QualityClassifier.fit(docs, labels, most_entries=9000)
+    assert set(by_id(classifier.accepted(documents(spark, [(1, prose(64, 1000)), (2, spam(1002))])))) == {1}
+
+
+def test_a_budget_that_admits_no_example_is_refused(spark):
+    docs = documents(spark, [(1, prose(64, 1)), (2, spam(2))])
+    with pytest.raises(ValueError, match="most_entries"):
+        QualityClassifier.fit(docs, labels_of(spark, [(1, 1), (2, 0)]), most_entries=10)
+
+
 @pytest.mark.parametrize("label, side", [(None, 0), (0, -1), (1, 1)])
 def test_no_labels_or_one_class(spark, label, side):
     docs = documents(spark, [(seed, prose(30, seed)) for seed in range(10)])
