@@ -1,7 +1,7 @@
 """Template deduction and extraction over a table of pages.
 
 No task ever holds the pages of a host. An occurrence vector is kept as a sum of page hashes, which Spark adds up
-in parts, and only the tokens frequent enough to be template meet in one row.
+in parts, and only a layout's recurring tags, and the texts that come and go with them, meet in one row.
 """
 
 from __future__ import annotations
@@ -13,61 +13,64 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.llm.extraction.template import Member, Template, main_text, nest_classes
+from matinee.llm.extraction.template import Member, Template, layout_of, main_text, nest_classes
 from matinee.llm.extraction.tokens import ROOT, Page
 from matinee.llm.ragged import lengths_of, map_batches, map_texts, slices
-from matinee.operators.skew import lookup
+from matinee.operators.skew import lookup, measured
 from matinee.workspace import materialize, release
 
 _COUNTS = ("occurrences", "position", "chars", "prose")
 _TOKENS = pa.list_(pa.struct({"label": pa.string(), **dict.fromkeys(["token", "parent", *_COUNTS], pa.int64())}))
+_COUNTED = pa.struct({"layout": pa.int64(), "tokens": _TOKENS})
+_LAYOUT = ("host", "layout")
 _PATHS = pa.list_(pa.int64())
 _TEMPLATE = pa.struct({"classes": pa.list_(_PATHS), "article": pa.int64(), "inserts": _PATHS})
 # Small enough that the sum over a host's pages fits 64 bits.
 _PAGE_HASHES = 1 << 24
 
 
-def deduce_templates(pages: DataFrame, *, least_pages: int = 3, least_share: float = 0.1) -> DataFrame:
-    """The ``template`` of each ``host`` of the pages, given as ``url`` and ``html``.
+def deduce_templates(pages: DataFrame, *, least_pages: int = 3) -> DataFrame:
+    """The ``template`` and the number of ``pages`` of each ``host`` and ``layout``, given ``url`` and ``html``.
 
-    A class can be template if it is on ``least_pages`` pages and on ``least_share`` of the host's, which bounds a
-    template by ``1 / least_share`` average pages. Smaller hosts, and pages without a host, get none.
+    A class can be template if it is on ``least_pages`` pages of a layout, however many others the host has.
+    Rarer layouts, and pages without a host, get none.
     """
     tokenised = pages.where(F.isnotnull(_host())).select(
         _host().alias("host"),
         F.pmod(F.xxhash64("url", "html"), F.lit(_PAGE_HASHES)).alias("page"),
-        map_texts(_count_tokens, _TOKENS, "html").alias("tokens"),
+        map_texts(_count_tokens, _COUNTED, "html").alias("counted"),
     )
     recurring = materialize(
-        tokenised.select("host", "page", F.inline("tokens"))
-        .groupBy("host", "token", "parent", "label")
+        tokenised.select("host", "counted.layout", "page", F.inline("counted.tokens"))
+        .groupBy(*_LAYOUT, "token", "parent", "label")
         .agg(
             F.count("*").alias("pages"),
             F.sum(F.col("page") * F.col("occurrences")).alias("weighted"),
             *[F.sum(name).alias(name) for name in _COUNTS],
         )
         .where("pages > 1")
+        .withColumn("vector", F.xxhash64("pages", "occurrences", "weighted"))
     )
-    sizes = materialize(recurring.where(F.col("token") == ROOT).select("host", F.col("pages").alias("host_pages")))
-    frequent = lookup(recurring, sizes, "host").where(
-        F.col("pages") >= F.greatest(F.lit(least_pages), least_share * F.col("host_pages"))
-    )
+    frequent = recurring.where(F.col("pages") >= least_pages)
+    # A template's text comes and goes with one of its tags. Other text that recurs was copied.
+    of_tags = materialize(frequent.where("label IS NOT NULL").select(*_LAYOUT, "vector").distinct())
+    written = lookup(frequent, of_tags, [*_LAYOUT, "vector"], "semi")
     # A text that recurs is fresh on one page only, however rare it is.
     repeated = (
         recurring.where("label IS NULL AND prose > 0")
-        .groupBy("host", F.col("parent").alias("token"))
+        .groupBy(*_LAYOUT, F.col("parent").alias("token"))
         .agg(F.sum(F.col("prose") - F.floor(F.col("prose") / F.col("pages"))).alias("repeated"))
     )
     member = F.struct(
-        *["token", "parent", "label", "pages", "occurrences", "chars", "prose"],
-        F.xxhash64("pages", "occurrences", "weighted").alias("vector"),
+        *["token", "parent", "label", "vector", "pages", "occurrences", "chars", "prose"],
         (F.col("position") / F.col("pages")).alias("position"),
         F.coalesce("repeated", F.lit(0)).alias("repeated"),
     )
-    members = frequent.join(repeated, ["host", "token"], "left")
-    hosts = members.groupBy("host").agg(F.collect_list(member).alias("members"))
-    templates = materialize(hosts.select("host", map_batches(_nest, _TEMPLATE, F.col("members")).alias("template")))
-    release(recurring, sizes)
+    members = written.join(repeated, [*_LAYOUT, "token"], "left")
+    layouts = members.groupBy(*_LAYOUT).agg(F.max("pages").alias("pages"), F.collect_list(member).alias("members"))
+    template = map_batches(_nest, _TEMPLATE, F.col("members")).alias("template")
+    templates = materialize(layouts.select(*_LAYOUT, "pages", template))
+    release(recurring, of_tags)
     return templates
 
 
@@ -76,23 +79,35 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are left out.
     Character references are decoded, white space within a block becomes one space, and blocks are joined by a
-    blank line. ``templates`` may come from an earlier crawl; by default they are deduced from these pages.
+    blank line. ``templates`` may come from an earlier crawl; by default they are deduced from these pages. A page
+    whose layout has no template takes that of its host's most common layout.
 
     Null or empty markup gives an empty text, and broken markup is read as far as it goes. A page whose URL is null
     or whose host has no template is judged on its own. Repeated rows count as copies of a page and get equal
     texts; an article that many pages share is still extracted. Other columns are ignored, and no rows give no rows.
     """
-    templates = deduce_templates(pages) if templates is None else templates
-    placed = lookup(pages.select("page_id", "url", "html", _host().alias("host")), templates, "host")
-    return placed.select("page_id", "url", map_batches(_extract, "string", F.struct("html", "template")).alias("text"))
+    # Templates of these very pages tell which layouts are hot, which spares parsing them once more to find out.
+    templates, counted = (deduce_templates(pages), "pages") if templates is None else (templates, None)
+    usual = measured(templates.groupBy("host").agg(F.max_by("template", F.struct("pages", "layout")).alias("usual")))
+    # Pages without a host match no template, so any key that spreads them will do.
+    layout = F.when(F.isnull(_host()), F.xxhash64("page_id", "html")).otherwise(map_texts(_layouts, "long", "html"))
+    hosted = pages.select("page_id", "url", "html", _host().alias("host"))
+    matched = lookup(hosted.withColumn("layout", layout), templates, _LAYOUT, counted=counted)
+    placed = lookup(matched, usual, "host", keys_like=hosted)
+    text = map_batches(_extract, "string", F.struct("html", "template", "usual"))
+    return placed.select("page_id", "url", text.alias("text"))
 
 
 def _host() -> Column:
     return F.nullif(F.lower(F.regexp_extract("url", r"//(?:[^/?#]*@)?([^/?#:]*)", 1)), F.lit(""))
 
 
+def _layouts(markups: pa.Array) -> pa.Array:
+    return pa.array([layout_of(Page(markup)) for markup in markups.to_pylist()], pa.int64())
+
+
 def _count_tokens(markups: pa.Array) -> pa.Array:
-    return pa.array([_token_rows(Page(markup)) for markup in markups.to_pylist()], _TOKENS)
+    return pa.array([(layout_of(page), _token_rows(page)) for page in map(Page, markups.to_pylist())], _COUNTED)
 
 
 def _token_rows(page: Page) -> list[tuple]:
@@ -122,11 +137,15 @@ def _nest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array([nest_classes(Member(**row) for row in members.as_py()) for members in hosts], _TEMPLATE)
 
 
+def _template(fields: dict | None) -> Template | None:
+    return fields and Template(**fields)
+
+
 def _extract(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for batch in batches:
         for rows in slices(batch, costs=lengths_of(batch.field("html"))):
             texts = [
-                main_text(Page(row["html"] or ""), row["template"] and Template(**row["template"]))
+                main_text(Page(row["html"] or ""), _template(row["template"]), _template(row["usual"]))
                 for row in rows.to_pylist()
             ]
             yield pa.array(texts, pa.string())

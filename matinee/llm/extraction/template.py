@@ -1,6 +1,6 @@
-"""A host's template: equivalence classes of tokens, nested, with slots between them (Arasu and Garcia-Molina, 2003).
+"""A layout's template: equivalence classes of tokens, nested, with slots between them (Arasu and Garcia-Molina, 2003).
 
-Tokens that occur equally often on every page of a host were written by one piece of its template. What the classes
+Tokens that occur equally often on every page of a layout were written by one piece of its template. What the classes
 leave of a page stands in slots. The article is the slot with most of the prose that differs from page to page.
 """
 
@@ -13,12 +13,12 @@ from typing import NamedTuple
 
 from matinee.llm.extraction.tokens import CONTAINERS, HEADINGS, Block, Element, Page
 
-# The article lies in the box with this share of its parent's prose: over a host's pages, on a single page, and
+# The article lies in the box with this share of its parent's prose: over a layout's pages, on a single page, and
 # if the box holds an article element or the headline.
 _HOST_SHARE, _PAGE_SHARE, _DECLARED_SHARE = 0.5, 0.7, 0.2
 # A box whose own paragraphs have this share of its prose is the article, whatever boxes it holds.
 _OWN_SHARE = 0.05
-# Fixed text within the article is template only if the host has this many times as much other text there.
+# Fixed text within the article is template only if the layout has this many times as much other text there.
 _VARIED_TO_FIXED = 10
 # A box within the article is an insert if its text is fresh prose less than this share as often as the article's.
 _INSERT_FRESHNESS = 0.25
@@ -56,8 +56,24 @@ class Template(NamedTuple):
     inserts: list[int]
 
 
+def layout_of(page: Page) -> int:
+    """A hash of the paths of the boxes that frame the page's text.
+
+    Furniture and the boxes within a run of paragraphs differ between pages of one layout, so they play no part.
+    """
+    children = defaultdict(list)
+    for element in page.elements:
+        children[element.parent].append(element)
+    _, *around = _find_article(page.elements, _PAGE_SHARE).lineage()
+    boxes = [page.elements[0]]
+    for box in boxes:
+        if box in around or box.tag != "article" and _own_prose(children[box]) <= _OWN_SHARE * box.prose:
+            boxes += [child for child in children[box] if child.tag in CONTAINERS and not child.furniture]
+    return sum({box.path for box in boxes}) % (1 << 63)
+
+
 def nest_classes(members: Iterable[Member]) -> Template:
-    """Build a host's template from its frequent tokens."""
+    """Build a layout's template from its frequent tokens."""
     members = sorted(members, key=lambda member: (-member.pages, member.position, member.token))
     elements = _element_tree(members)
     repeating = {member.token for member in members if member.occurrences > member.pages and member.label != "tr"}
@@ -83,11 +99,13 @@ def nest_classes(members: Iterable[Member]) -> Template:
     return Template([tokens for tokens in classes.values() if len(tokens) > 1], article.path, sorted(inserts))
 
 
-def main_text(page: Page, template: Template | None) -> str:
+def main_text(page: Page, template: Template | None, usual: Template | None = None) -> str:
     """The blocks in the article's slots, and the page's headline, joined by blank lines.
 
-    A page that lacks a template, or the template's article, is judged by its own prose.
+    The ``usual`` template of the page's host stands in for a missing one, and its fixed text is left out either way.
+    A page that lacks both, or the template's article, is judged by its own prose.
     """
+    template = template or usual
     if template and any(element.path == template.article for element in page.elements):
         article, inserts = template.article, set(template.inserts)
     else:
@@ -98,6 +116,8 @@ def main_text(page: Page, template: Template | None) -> str:
             inside.add(element)
 
     fixed = valid_tokens(page.tokens, template.classes if template else [])
+    if usual and usual != template:
+        fixed |= valid_tokens(page.tokens, usual.classes)
     blocks = [block for block in page.blocks if not (block.token in fixed or _is_furniture(block))]
     headline = _headline(blocks, inside)
     return "\n\n".join(block.text for block in blocks if block.element in inside or block is headline)
