@@ -15,7 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from matinee.llm.documents import document_key
 from matinee.llm.licenses.templates import TEMPLATES, Template
+from matinee.llm.prefilter import probably_among
 from matinee.workspace import materialize
 
 # Digits, ASCII letters and everything beyond ASCII.
@@ -24,8 +26,6 @@ _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _MOST_WORDS = 1_000_000
 # The CJK ideographs serve as an alphabet with one letter for each word of a template.
 _FIRST_LETTER, _LETTERS = 0x4E00, 20_000
-# Each vote brings this many words from either side, which spares reading the text again to verify a span.
-_CONTEXT = 4
 
 
 def words_of(text: Column | str) -> Column:
@@ -62,8 +62,10 @@ class LicenseScanner:
         """
         templates = self._template_table(docs.sparkSession)
         marks = materialize(self._marks(docs, templates))
-        candidates = _merge_diagonals(marks.where("template IS NOT NULL"))
-        spans = _best_per_place(_verify(candidates.join(F.broadcast(templates), "template"), max(self._lengths())))
+        longest = max(self._lengths())
+        merged = _merge_diagonals(marks.where("template IS NOT NULL"), longest * self.most_edits_percent // 100)
+        candidates = _quote(_bound(merged, self.gram_words), docs)
+        spans = _best_per_place(_verify(candidates.join(F.broadcast(templates), "template"), longest))
         span = F.struct("first_word", "end_word", "label", "is_name", "similarity")
         listed = spans.groupBy("document").agg(F.sort_array(F.collect_list(span)).alias("spans"))
         documents = marks.where("position = 0").select("document", "doc_id", "n_words").distinct()
@@ -98,66 +100,95 @@ class LicenseScanner:
     def _marks(self, docs: DataFrame, templates: DataFrame) -> DataFrame:
         """The votes, and a row at position 0 for every document. The other k-grams never leave the scanning task."""
         index = self._grams(templates).where(F.col("position") + F.col("k") <= F.size("words"))
-        index = index.select("gram", "template", "most_edits", F.col("position").alias("in_template"))
+        length = F.size("words").alias("length")
+        index = index.select("gram", "template", length, "most_edits", F.col("position").alias("in_template"))
         sizes = sorted({min(length, self.gram_words) for length in self._lengths()})
         document = F.monotonically_increasing_id().alias("document")
-        worded = docs.select(document, "doc_id", words_of("text").alias("words"))
+        worded = docs.select(document, document_key().alias("key"), "doc_id", words_of("text").alias("words"))
         met = self._grams(worded.withColumn("k", F.explode(F.lit(sizes)))).join(F.broadcast(index), "gram", "left")
-        first = F.greatest(F.col("position") - _CONTEXT, F.lit(0))
-        context = F.slice("words", first + 1, F.col("position") + F.col("k") + _CONTEXT - first)
         return met.where("template IS NOT NULL OR position = 0").select(
-            *["document", "doc_id", "position", "k", "template", "most_edits", "in_template"],
+            *["document", "doc_id", "position", "k", "template", "length", "most_edits", "in_template"],
             F.size("words").cast("long").alias("n_words"),
-            F.when(F.isnotnull("template"), F.struct(first.alias("first"), context.alias("words"))).alias("context"),
+            F.when(F.isnotnull("template"), F.col("key")).alias("key"),
         )
 
 
-def _merge_diagonals(votes: DataFrame) -> DataFrame:
-    """A candidate span for each run of diagonals that are no further apart than the template may be edited."""
+def _merge_diagonals(votes: DataFrame, widest: int) -> DataFrame:
+    """The ``first`` and ``last`` vote of each candidate, on diagonals no further apart than the template may be edited.
+
+    Diagonals are paired rather than chained, so stray votes nearby neither stretch a notice nor tie two together.
+    No template allows more than ``widest`` edits.
+    """
+    diagonal = (F.col("position") - F.col("in_template")).alias("diagonal")
     diagonals = (
         votes.repartition("document")
-        .groupBy("document", "template", "most_edits", (F.col("position") - F.col("in_template")).alias("diagonal"))
+        .groupBy("document", "key", "n_words", "template", "length", "k", "most_edits", diagonal)
         .agg(
             F.count("*").alias("votes"),
             F.min(F.struct("position", "in_template")).alias("first"),
             F.max(F.struct("position", "in_template")).alias("last"),
-            F.collect_list("context").alias("contexts"),
         )
     )
-    in_order = Window.partitionBy("document", "template").orderBy("diagonal")
-    distance = F.col("diagonal") - F.lag("diagonal").over(in_order)
-    opens = diagonals.withColumn("opens", distance > F.least("most_edits", F.lit(2 * _CONTEXT)))
-    return (
-        opens.withColumn("run", F.count_if("opens").over(in_order))
-        .groupBy("document", "template", "run")
-        .agg(
-            F.sum("votes").alias("votes"),
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-            F.flatten(F.collect_list("contexts")).alias("contexts"),
-        )
+    around = Window.partitionBy("document", "template").orderBy("diagonal").rangeBetween(-widest, widest)
+    tally = F.struct("diagonal", "votes", "first", "last")
+    gathered = diagonals.withColumn("around", F.collect_list(tally).over(around))
+    near = F.filter("around", lambda other: F.abs(other["diagonal"] - F.col("diagonal")) <= F.col("most_edits"))
+    # An edit spoils at most k votes.
+    least_votes = F.col("length") - F.col("k") + 1 - F.col("k") * F.col("most_edits")
+
+    def opens_better(other: Column) -> Column:
+        return (other["votes"] > F.col("votes")) & (other["first"]["in_template"] <= F.col("first.in_template"))
+
+    def closes(one: Column) -> Column:
+        def closes_better(other: Column) -> Column:
+            return (other["votes"] > one["votes"]) & (other["last"]["in_template"] >= one["last"]["in_template"])
+
+        grams = F.least(*[one["last"][name] - F.col("first")[name] for name in ("position", "in_template")]) + 1
+        return (grams >= F.greatest(least_votes, F.lit(1))) & ~F.exists("near", closes_better)
+
+    total = F.aggregate("near.votes", F.lit(0).cast("long"), lambda so_far, more: so_far + more)
+    opening = gathered.withColumn("near", near).where((total >= least_votes) & ~F.exists("near", opens_better))
+    return opening.select(
+        *["document", "key", "n_words", "template", "length", "k", "first"],
+        F.explode(F.filter("near", closes)["last"]).alias("last"),
+    )
+
+
+def _bound(candidates: DataFrame, gram_words: int) -> DataFrame:
+    """Give each candidate every ``first_word`` and ``end_word`` that is worth verifying.
+
+    The template's words beyond the outer votes were edited in place, or else too few of them are left to vote.
+    """
+
+    def reaches(in_template: Column, in_text: Column) -> Column:
+        stubs = [F.lit(count) for count in range(1, gram_words)]
+        choices = [F.least(choice, in_template, in_text) for choice in (in_template, *stubs)]
+        return F.explode(F.array_distinct(F.array(*choices)))
+
+    voted_end = F.col("last.position") + F.col("k")
+    before = reaches(F.col("first.in_template"), F.col("first.position"))
+    after = reaches(F.col("length") - F.col("last.in_template") - F.col("k"), F.col("n_words").cast("int") - voted_end)
+    reaching = candidates.withColumn("before", before).withColumn("after", after)
+    return reaching.withColumns(
+        {"first_word": F.col("first.position") - F.col("before"), "end_word": voted_end + F.col("after")}
     )
 
 
+def _quote(candidates: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add the document's words within each candidate as ``quoted``. A text is split once for all its candidates."""
+    candidate = F.struct("template", "first", "last", "first_word", "end_word")
+    wanted = materialize(candidates.groupBy("document", "key").agg(F.collect_list(candidate).alias("candidates")))
+    texts = probably_among(docs.select(document_key().alias("key"), "text"), wanted, "key").distinct()
+    worded = wanted.join(texts, "key").select("document", "candidates", words_of("text").alias("words"))
+
+    def quoted(span: Column) -> Column:
+        return span.withField("quoted", F.slice("words", span["first_word"] + 1, span["end_word"] - span["first_word"]))
+
+    return worded.select("document", F.inline(F.transform("candidates", quoted)))
+
+
 def _verify(candidates: DataFrame, longest: int) -> DataFrame:
     """Keep the candidates whose words are within the template's edit distance and include its key words."""
-    length, k = F.size("words"), F.col("k")
-    # An edit spoils at most k votes and adds at most one word, so no span to verify is much longer than its template.
-    elected = candidates.where(F.col("votes") >= length - k + 1 - k * F.col("most_edits")).where(
-        F.col("last.position") + k - F.col("first.position") <= length + F.col("most_edits")
-    )
-    # The span reaches beyond its outer votes for the template's first and last words, as far as their context goes.
-    first_word = F.col("first.position") - F.least("first.in_template", "first.position", F.lit(_CONTEXT))
-    end = F.col("last.position") + F.least(length - F.col("last.in_template"), k + _CONTEXT)
-    bounded = elected.withColumns({"first_word": first_word, "end": end})
-
-    def placed(context: Column) -> Column:
-        positions = F.sequence(context["first"], context["first"] + F.size(context["words"]) - 1)
-        return F.arrays_zip(positions.alias("at"), context["words"].alias("word"))
-
-    known = F.array_distinct(F.sort_array(F.flatten(F.transform("contexts", placed))))
-    inside = F.filter(known, lambda entry: (entry["at"] >= F.col("first_word")) & (entry["at"] < F.col("end")))
-    quoted = bounded.withColumn("quoted", inside)
     alphabet = F.split(F.lit("".join(chr(_FIRST_LETTER + number) for number in range(longest + 1))), "")
 
     def spelled(words: str) -> Column:
@@ -165,18 +196,19 @@ def _verify(candidates: DataFrame, longest: int) -> DataFrame:
         return F.array_join(letters, "")
 
     return (
-        quoted.withColumn("edits", F.levenshtein(spelled("quoted.word"), spelled("words")))
-        .where((F.col("edits") <= F.col("most_edits")) & (F.size(F.array_except("key_words", "quoted.word")) == 0))
-        .withColumns({"end_word": F.array_max("quoted.at") + 1, "similarity": 1 - F.col("edits") / length})
+        candidates.withColumn("edits", F.levenshtein(spelled("quoted"), spelled("words")))
+        .where((F.col("edits") <= F.col("most_edits")) & (F.size(F.array_except("key_words", "quoted")) == 0))
+        .withColumn("similarity", 1 - F.col("edits") / F.size("words"))
     )
 
 
 def _best_per_place(spans: DataFrame) -> DataFrame:
     """Of notices whose votes overlap, keep the one with the most words in agreement less edits. Names all stay."""
-    in_order = Window.partitionBy("document", "is_name").orderBy("first.position", "template", "run")
+    ties = "template", "first_word", F.desc("end_word")
+    in_order = Window.partitionBy("document", "is_name").orderBy("first.position", *ties)
     reached = F.max(F.col("last.position") + F.col("k")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = spans.withColumn("opens", F.col("is_name") | (F.col("first.position") >= reached))
     places = opens.withColumn("place", F.count_if("opens").over(in_order))
     misfit = 2 * F.col("edits") - F.size("words")
-    by_fit = Window.partitionBy("document", "is_name", "place").orderBy(misfit, "template", "run")
+    by_fit = Window.partitionBy("document", "is_name", "place").orderBy(misfit, *ties)
     return places.withColumn("rank", F.row_number().over(by_fit)).where("rank = 1")

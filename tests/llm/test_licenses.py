@@ -11,6 +11,7 @@ from tests.llm.corpus import ODD_TEXTS, by_id, document_table, documents, prose,
 from tests.support import rows_of
 
 NAMES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
+MIT_GRANT = re.findall(r"\w+", NOTICES[1].text)
 
 
 def named_by_hand(doc_id, text):
@@ -62,6 +63,38 @@ def test_edits_move_votes_to_neighbouring_diagonals(spark):
     assert notices(scanned[2]) == notices(scanned[3]) == []
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_clause_may_use_up_all_the_edits(spark):
+    # The altered grants are made up for the test.
+    cases = []
+    for size in range(9, 18):
+        cases.append((size, MIT_GRANT[:33] + words(size, size) + MIT_GRANT[33:]))
+        cases += [(size, MIT_GRANT[:at] + MIT_GRANT[at + size :]) for at in (2, 33, len(MIT_GRANT) - size - 2)]
+    texts = [" ".join([*words(20, 0), *grant, *words(20, 1)]) for _, grant in cases]
+    scanned = by_id(LicenseScanner().scan(documents(spark, enumerate(texts))))
+    for number, (size, grant) in enumerate(cases):
+        expected = [(20, 20 + len(grant), "mit", False, 1 - size / len(MIT_GRANT))] if size <= 16 else []
+        assert [tuple(span.values()) for span in scanned[number]["spans"]] == expected
+
+
+def test_stray_votes_and_shared_ids_leave_notices_whole(spark):
+    # The altered grants are made up for the test.
+    echoed = MIT_GRANT[4:7] + words(5, 0) + MIT_GRANT + words(5, 1) + MIT_GRANT[-7:-4]
+    shortened = MIT_GRANT[:33] + MIT_GRANT[45:]
+    rows = [(1, echoed), (1, shortened * 2), (None, shortened), (None, shortened)]
+    scanned = LicenseScanner().scan(documents(spark, [(doc_id, " ".join(text)) for doc_id, text in rows])).collect()
+    once, again = (0, len(shortened), "mit"), (len(shortened), 2 * len(shortened), "mit")
+    assert sorted(map(notices, scanned)) == [[once], [once], [once, again], [(8, 8 + len(MIT_GRANT), "mit")]]
+
+
+def test_a_long_template_may_lose_or_gain_a_paragraph(spark):
+    terms = words(1200, 0)
+    texts = [terms[:500] + terms[800:], terms[:500] + words(300, 1) + terms[500:]]
+    scanner = LicenseScanner([Template("own", " ".join(terms))])
+    scanned = by_id(scanner.scan(documents(spark, enumerate(map(" ".join, texts)))))
+    assert [notices(scanned[number]) for number in (0, 1)] == [[(0, 900, "own")], [(0, 1500, "own")]]
+
+
 def test_a_phrase_repeated_without_end_is_no_notice(spark):
     terms = words(40, 0)
     text = " ".join(terms[:5] * 20_000 + words(100, 1) + terms)
