@@ -12,6 +12,7 @@ from matinee.functions.catalog import STANDARD_GENRES, standard_genre_index
 from matinee.functions.vectors import mean_pool
 from matinee.operators.skew import fits_broadcast, lookup
 from matinee.schemas import MOVIE_GENRE_SLOTS, RATED_MOVIE_SLOTS, USER_GENRE_SLOTS
+from matinee.session import partitions_for
 
 # The numeric inputs of every click model, in input order. The rating is left out: it gives the label away.
 NUMERICS = (
@@ -122,14 +123,17 @@ def with_vectors(samples: DataFrame, weights: Mapping[str, DataFrame]) -> DataFr
     All columns that share a table too large to broadcast take one join together, for which ``sample_id`` must be
     the key of the samples.
     """
-    rows = samples
+    rows, partitions = samples, None
+    if not all(map(fits_broadcast, weights.values())):
+        partitions = partitions_for(samples.sparkSession, samples.count())
     for table in dict.fromkeys(weights.values()):
         columns = [column for column in weights if weights[column] is table]
         if len(columns) > 1 and not fits_broadcast(table):
-            rows = _with_vectors_at_once(rows, table, columns, samples)
+            rows = _with_vectors_at_once(rows, table, columns, samples, partitions * len(columns))
         else:
             for column in columns:
-                rows = lookup(rows, table.toDF(column, vector_name(column)), column, keys_like=samples)
+                vectors = table.toDF(column, vector_name(column))
+                rows = lookup(rows, vectors, column, keys_like=samples, partitions=partitions)
     return rows
 
 
@@ -138,7 +142,9 @@ def with_pooled_vectors(samples: DataFrame) -> DataFrame:
     return samples.withColumns({name: mean_pool(list(map(vector_name, slots))) for name, slots in POOLED_SLOTS.items()})
 
 
-def _with_vectors_at_once(rows: DataFrame, table: DataFrame, columns: list[str], samples: DataFrame) -> DataFrame:
+def _with_vectors_at_once(
+    rows: DataFrame, table: DataFrame, columns: list[str], samples: DataFrame, partitions: int
+) -> DataFrame:
     """Only the filled slots are joined, and the first one carries the rest of the sample."""
 
     def slots_of(source: DataFrame) -> DataFrame:
@@ -146,7 +152,10 @@ def _with_vectors_at_once(rows: DataFrame, table: DataFrame, columns: list[str],
         carried = F.when(F.col("_slot") == 0, F.struct(*source.columns)).alias("_sample")
         return listed.where("_slot = 0 OR _key IS NOT NULL").select("sample_id", "_slot", "_key", carried)
 
-    found = lookup(slots_of(rows), table.toDF("_key", "_emb"), "_key", keys_like=slots_of(samples))
+    keyed = table.toDF("_key", "_emb")
+    found = lookup(slots_of(rows), keyed, "_key", keys_like=slots_of(samples), partitions=partitions)
+    # A sample's slots leave the join in different tasks, so gathering them before the shuffle would only sort them.
+    found = found.repartition(partitions, "sample_id")
     vectors = [
         F.first(F.when(F.col("_slot") == slot, F.col("_emb")), ignorenulls=True).alias(vector_name(column))
         for slot, column in enumerate(columns)

@@ -17,9 +17,10 @@ from matinee.schemas import MOVIE_GENRE_SLOTS, RATED_MOVIE_SLOTS, USER_GENRE_SLO
 from matinee.sources.tables import read_table
 
 _IDS = ("movie_id", "user_id")
+# In the order of the lookups. The user's one vector is less to carry through a later shuffle than the movies' six.
 _WEIGHT_TABLES = {
-    **dict.fromkeys(("movie_id", *RATED_MOVIE_SLOTS), "movie_weights"),
     "user_id": "user_weights",
+    **dict.fromkeys(("movie_id", *RATED_MOVIE_SLOTS), "movie_weights"),
     **dict.fromkeys((*MOVIE_GENRE_SLOTS, *USER_GENRE_SLOTS), "genre_weights"),
 }
 
