@@ -10,7 +10,7 @@ from matinee.functions.labels import CLEAR_LIKE, is_liked
 from matinee.functions.numbers import rounded_fraction
 from matinee.operators.movies import catalog_facts, genre_rows, with_movie_facts
 from matinee.operators.ratings import rating_profile, row_count
-from matinee.operators.skew import lookup
+from matinee.operators.skew import PART, lookup_and_gather, with_part
 
 
 def movie_overview(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -44,7 +44,8 @@ def user_overview(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 def genre_decade_overview(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Audience and reception per genre and decade of release.
 
-    Everything but the number of users adds up from per-movie totals, so only that count fans ratings out.
+    Everything but the number of users adds up from per-movie totals, so only that count fans ratings out. It does so
+    in the task that holds the user's rows, and only hot users, who are spread over tasks, are compared across them.
     """
     segment = ["genre", "decade"]
     year = F.col("release_year")
@@ -69,5 +70,9 @@ def genre_decade_overview(ratings: DataFrame, movies: DataFrame) -> DataFrame:
             (F.sum("likes") / F.sum("rows")).alias("like_rate"),
         )
     )
-    viewers = per_genre(lookup(ratings.select("user_id", "movie_id"), segments, "movie_id", "inner"))
-    return reception.join(viewers.groupBy(*segment).agg(F.count_distinct("user_id").alias("user_count")), segment)
+    pairs = with_part(ratings.select("user_id", "movie_id"), "user_id")
+    viewed = lookup_and_gather(pairs, segments, "movie_id", "inner", by=["user_id", PART], like=ratings)
+    viewers = per_genre(viewed).select(*segment, "user_id", PART).distinct()
+    user, is_whole = F.col("user_id"), F.isnull(PART)
+    users = F.count(F.when(is_whole, user)) + F.count_distinct(F.when(~is_whole, user))
+    return reception.join(viewers.groupBy(*segment).agg(users.alias("user_count")), segment)

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from matinee.session import hot_key_rows, partitions_for, shuffle_partitions
 from matinee.workspace import materialize
 
+PART = "_part"
+
 # A key is hot from a quarter of an average partition, and is salted into sixteenths of one.
 _HOT_KEYS_PER_PARTITION = 4
 _SALTS_PER_PARTITION = 16
@@ -108,6 +110,13 @@ def lookup_and_gather(
     return lookup(facts, dimension, on, how, keys_like=like, partitions=partitions).repartition(partitions, *by)
 
 
+def with_part(rows: DataFrame, key: str) -> DataFrame:
+    """Add ``PART``, which cuts the rows of each hot key into many groups and is null for all other keys."""
+    parts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    part = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(parts))
+    return rows.withColumn(PART, F.when(F.xxhash64(key).isin(list(hot_keys(rows, [key]))), part))
+
+
 @contextlib.contextmanager
 def stream_lookup(stream: DataFrame, dimension: DataFrame, key: str, keys_like: DataFrame) -> Iterator[DataFrame]:
     """The inner ``lookup`` for a stream that runs within the block. ``keys_like`` is a stored sample of it.
