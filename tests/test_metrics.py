@@ -1,12 +1,14 @@
 """Approximate areas stay close to the exact ones, however the scores are distributed."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from matinee.operators import metrics
 from matinee.plans import evaluation
-from tests.support import chance_of_higher, rows_of
+from tests.support import chance_of_higher, rows_of, settings
 
 
 def assert_close_areas(approximate, exact):
@@ -37,3 +39,21 @@ def test_bunched_scores_rare_likes_and_ties(spark):
     for row in exact.collect():
         labels, scores = models[row.model]
         assert row.roc_auc == pytest.approx(chance_of_higher(scores[labels], scores[~labels]))
+
+
+def test_scores_are_ranked_exactly_in_tasks_that_grow_in_number(spark, capsys):
+    rng = np.random.default_rng(0)
+    scores = np.where(rng.random(3000) < 0.3, 0.5, rng.uniform(0.01, 0.99, 3000).round(3))
+    labels, models = rng.random(3000) < scores, rng.integers(2, size=3000)
+    predictions = spark.createDataFrame(pa.table({"model": models, "label": labels.astype(np.int32), "score": scores}))
+    with settings(spark, {"spark.matinee.taskRows": "150"}):
+        exact = metrics.exact_metrics(predictions, ["model"])
+    exact.explain()
+    assert re.findall(r"(\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out) == ["20", "20"]
+
+    for model, found in zip((0, 1), rows_of(exact), strict=True):
+        score, liked = scores[models == model], labels[models == model]
+        loss, accuracy = -np.log(np.where(liked, score, 1 - score)).mean(), np.mean((score > 0.5) == liked)
+        precision = np.mean([liked[score >= level].mean() for level in score[liked]])
+        expected = model, len(score), loss, accuracy, chance_of_higher(score[liked], score[~liked]), precision
+        assert found == pytest.approx(expected, rel=1e-12)
