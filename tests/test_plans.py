@@ -33,6 +33,13 @@ def test_few_walkers_go_to_the_edges(spark, plan_of):
     assert_same_rows(sent, graph.sample_walks(100, 5))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_later_steps_of_a_walk_do_not_read_where_edges_start(spark, plan_of):
+    edges = spark.range(200).select(F.expr("id % 50 AS src"), F.expr("id % 51 AS dst"), F.lit(1).alias("n"))
+    plan = plan_of(WalkGraph.build(edges).walks_from_every_movie())
+    assert "dst#" in plan and "src#" not in plan
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("job", [click_inputs.ctr_mean_pooling, click_inputs.ctr_bi_interaction])
 def test_all_movie_slots_take_one_join(spark, small_tables, plan_of, job):
